@@ -218,9 +218,9 @@ def _null_safe_preview_sql() -> str:
 
 DISCOUNT_NULL_COUNTS_SQL = """
 SELECT count(*)::BIGINT AS total_rows,
-       count_if(discount IS NULL)::BIGINT AS null_discount,
-       count_if(isnan(discount))::BIGINT AS nan_discount,
-       count_if(CASE WHEN discount IS NULL OR isnan(discount) THEN 0 ELSE CAST(discount AS FLOAT) END IS NULL)::BIGINT
+       count(*) FILTER (WHERE discount IS NULL)::BIGINT AS null_discount,
+       count(*) FILTER (WHERE isnan(discount))::BIGINT AS nan_discount,
+       count(*) FILTER (WHERE CASE WHEN discount IS NULL OR isnan(discount) THEN 0 ELSE CAST(discount AS FLOAT) END IS NULL)::BIGINT
            AS null_discount_no_null
 FROM order_detail
 """
