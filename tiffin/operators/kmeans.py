@@ -32,39 +32,48 @@ def _initial_centres(points: DataFrame, x: str, y: str, k: int, seed: int) -> li
 
 def lloyd(points: DataFrame, x: str, y: str, k: int, seed: int = 7, max_iter: int = 10_000) -> tuple[DataFrame, list]:
     """Cluster (x, y) points into k zones; returns (points with ``zone``,
-    centres).  Empty zones are re-seeded with the point farthest from its
-    centre, so every zone keeps a point when there are k distinct locations."""
+    centres).
+
+    Each iteration is one aggregate pass: it assigns points to the current
+    centres, sums them per zone for the next centres, and counts points whose
+    zone differs from their zone under the previous centres.  When none moved,
+    the new centres are the means of an unchanged assignment, i.e. a fixed
+    point.  An empty zone is re-seeded with the point farthest from its
+    centre, so every zone keeps a point when there are k distinct locations.
+    """
     pts = points.cache()
     centres = _initial_centres(pts, x, y, k, seed)
     if not centres:
         return pts.withColumn("zone", F.lit(None).cast("int")), []
+    previous = None
     for _ in range(max_iter):
         zone = _nearest(centres, F.col(x), F.col(y))
         assigned = pts.withColumn("zone", zone)
+        moved_expr = (
+            F.sum((_nearest(previous, F.col(x), F.col(y)) != F.col("zone")).cast("long"))
+            if previous is not None
+            else F.count(F.lit(1))
+        )
         stats = {
             r["zone"]: r
             for r in assigned.groupBy("zone")
-            .agg(F.avg(x).alias("cx"), F.avg(y).alias("cy"), F.count(F.lit(1)).alias("n"))
+            .agg(F.avg(x).alias("cx"), F.avg(y).alias("cy"), moved_expr.alias("moved"))
             .collect()
         }
-        new_centres = []
-        empty = []
-        for i, c in enumerate(centres):
-            if i in stats:
-                new_centres.append((float(stats[i]["cx"]), float(stats[i]["cy"])))
-            else:
-                new_centres.append(c)
-                empty.append(i)
+        moved = sum(r["moved"] for r in stats.values())
+        new_centres = [
+            (float(stats[i]["cx"]), float(stats[i]["cy"])) if i in stats else c for i, c in enumerate(centres)
+        ]
+        empty = [i for i in range(len(centres)) if i not in stats]
         if empty:
-            # Re-seed each empty zone with the point farthest from its centre.
             cx = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("zone") + 1)
             cy = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("zone") + 1)
             far = (
                 assigned.withColumn("d", (F.col(x) - cx) ** 2 + (F.col(y) - cy) ** 2)
+                .groupBy(x, y)
+                .agg(F.max("d").alias("d"))
                 .orderBy(F.desc("d"), x, y)
-                .select(x, y)
-                .distinct()
-                .limit(len(empty) * 4)
+                .limit(len(empty) + len(centres))
                 .collect()
             )
             used = set(new_centres)
@@ -75,10 +84,7 @@ def lloyd(points: DataFrame, x: str, y: str, k: int, seed: int = 7, max_iter: in
                         new_centres[i] = cand
                         used.add(cand)
                         break
-        new_zone = _nearest(new_centres, F.col(x), F.col(y))
-        moved = pts.where(_nearest(centres, F.col(x), F.col(y)) != new_zone).limit(1).count()
-        centres = new_centres
         if not empty and moved == 0:
-            break
-    final = pts.withColumn("zone", _nearest(centres, F.col(x), F.col(y)))
-    return final, centres
+            return assigned, new_centres
+        previous, centres = centres, new_centres
+    raise RuntimeError(f"k-means did not converge in {max_iter} iterations")
