@@ -57,3 +57,21 @@ def normalised_status(c: Column | str = "status") -> Column:
 def clean_key(c: Column | str) -> Column:
     """A key with outer spaces trimmed and upper-cased, for loose matching."""
     return F.upper(F.trim(_col(c)))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """A zoneless timestamp read as UTC, as a zoned TIMESTAMP.
+
+    Event-time watermarks need the zoned type.  The conversion goes through
+    microseconds since the epoch, so it is exact and independent of the
+    session time zone (no daylight-saving gaps)."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

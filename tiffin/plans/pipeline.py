@@ -1,0 +1,337 @@
+"""The daily warehouse pipeline and its gates.
+
+::
+
+    source CSV -> keyed source tables -> count gate
+    source tables -> text landing -> order_detail, restaurant_detail
+                  -> order_detail_new, restaurant_detail_new
+                  -> count gate -> catalog tables -> two CSV reports
+
+Every run writes into its own run folder.  Tables are checked there and only
+then published: the catalog is pointed at the new folders and the reports are
+renamed over the published files, so a failed gate leaves the previously
+published tables and reports untouched.  Each finished step leaves a marker in
+the run folder, so a run restarted with the same run id skips finished steps
+and ends equal to one clean run.
+"""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tiffin.operators.quality import QualityGateError, raise_on_failures, row_count_results
+from tiffin.plans import warehouse
+from tiffin.plans.reports import (
+    COOKING_REPORT_FILE,
+    COOKING_REPORT_SCHEMA,
+    DISCOUNT_REPORT_FILE,
+    DISCOUNT_REPORT_SCHEMA,
+    discount_by_category,
+    orders_by_cooking_bin,
+)
+from tiffin.session import run_folder
+from tiffin.sources import catalog, files, tables
+from tiffin.spec import (
+    ORDER_DETAIL,
+    ORDER_DETAIL_NEW,
+    ORDER_SOURCE,
+    RESTAURANT_DETAIL,
+    RESTAURANT_DETAIL_NEW,
+    RESTAURANT_SOURCE,
+    WAREHOUSE,
+    TableSpec,
+)
+
+log = logging.getLogger(__name__)
+
+DATABASE = "warehouse"
+RETRY_DELAY_SECONDS = 180
+
+
+# ---------------------------------------------------------- source loading
+LOAD_RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("file_rows", T.LongType()),
+        T.StructField("loaded_rows", T.LongType()),
+        T.StructField("duplicate_keys", T.LongType()),
+        T.StructField("passed", T.BooleanType()),
+    ]
+)
+
+
+def load_keyed_table(spark: SparkSession, csv_path: str, spec: TableSpec, target: str) -> tuple[int, int, int, bool]:
+    """Drop and recreate a keyed table from a CSV file with a header.
+
+    The load is all or nothing: a repeated or NULL key, or a value that does
+    not fit its declared type, leaves the recreated table empty.  Returns
+    (file rows, loaded rows, keys held by more than one row, load succeeded).
+    """
+    text = files.csv_typed_load(spark, csv_path, T.StructType([T.StructField(c, T.StringType()) for c in spec.columns]),
+                                strict=False)
+    key = spec.key[0]
+    stats = text.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"),
+    ).collect()[0]
+    dup = text.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).count()
+    ok = stats["null_keys"] == 0 and dup == 0
+    if ok:
+        try:
+            typed = files.csv_typed_load(spark, csv_path, spec.schema, strict=True)
+            typed.write.mode("overwrite").parquet(target)
+        except Exception as exc:  # a value that does not fit its type
+            log.warning("load of %s failed: %s", spec.name, str(exc).splitlines()[0])
+            ok = False
+    if not ok:
+        spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(target)
+    loaded = spark.read.schema(spec.schema).parquet(target).count()
+    return int(stats["rows"]), int(loaded), int(dup), ok
+
+
+def load_source_tables(
+    spark: SparkSession, csv_paths: dict[str, str], target_root: str, expected: dict[str, int] | None = None
+) -> DataFrame:
+    """Load both source CSV files into keyed tables and evaluate every count
+    check; returns one result row per table (see ``source_load_gate``)."""
+    specs = {"order_detail": ORDER_SOURCE, "restaurant_detail": RESTAURANT_SOURCE}
+    rows = []
+    for name, path in csv_paths.items():
+        file_rows, loaded, dup, ok = load_keyed_table(spark, path, specs[name], f"{target_root}/{name}")
+        want = (expected or {}).get(name, file_rows)
+        rows.append((name, file_rows, loaded, dup, bool(ok and loaded == want)))
+    return spark.createDataFrame(rows, LOAD_RESULT_SCHEMA)
+
+
+def source_load_gate(results: DataFrame) -> None:
+    """Raise one error naming every source table that failed to load."""
+    raise_on_failures(results, "source load", "table_name")
+
+
+# -------------------------------------------------------------- count gate
+def count_gate_results(spark: SparkSession, paths: dict[str, str], expected: dict[str, int]) -> DataFrame:
+    """Rows read back from storage per warehouse table against expectations."""
+    return row_count_results(
+        {name: (files.parquet_partitioned_scan(spark, p, WAREHOUSE[name]), expected[name]) for name, p in paths.items()}
+    ).select("table_name", "expected", "actual", "passed")
+
+
+def default_expectations(spark: SparkSession, source_dir: str) -> dict[str, int]:
+    """Expected rows per warehouse table: its source table's row count."""
+    n_orders = tables.orders(spark, source_dir).count()
+    n_rest = tables.restaurants(spark, source_dir).count()
+    return {"order_detail": n_orders, "order_detail_new": n_orders,
+            "restaurant_detail": n_rest, "restaurant_detail_new": n_rest}
+
+
+def build_all(spark: SparkSession, source_dir: str, run: str) -> dict[str, str]:
+    """Land the sources and build the four warehouse tables in ``run``."""
+    landing = warehouse.land_sources(spark, source_dir, f"{run}/landing")
+    paths = {name: f"{run}/warehouse/{name}" for name in WAREHOUSE}
+    warehouse.build_order_detail(spark, landing["order_detail"], paths["order_detail"])
+    warehouse.build_restaurant_detail(spark, landing["restaurant_detail"], paths["restaurant_detail"])
+    warehouse.build_order_detail_new(spark, paths["order_detail"], paths["order_detail_new"])
+    warehouse.build_restaurant_detail_new(spark, paths["restaurant_detail"], paths["restaurant_detail_new"])
+    return paths
+
+
+def warehouse_count_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the four tables and check their row counts against the source
+    tables' counts; raises naming every failing table."""
+    paths = build_all(spark, source_dir, run_folder(spark, "warehouse_count_gate"))
+    results = count_gate_results(spark, paths, default_expectations(spark, source_dir)).cache()
+    raise_on_failures(results, "warehouse count gate", "table_name")
+    return results
+
+
+# ----------------------------------------------------------------- catalog
+def publish_tables(spark: SparkSession, paths: dict[str, str], database: str = DATABASE, location: str | None = None) -> None:
+    """Register each table by name over its folder and recover partitions."""
+    catalog.ensure_database(spark, database, location or paths[next(iter(paths))].rsplit("/", 2)[0] + "/catalog")
+    for name, p in paths.items():
+        full = f"{database}.{name}"
+        catalog.external_table_publish(spark, full, WAREHOUSE[name], p)
+        catalog.partition_recovery(spark, full)
+
+
+def inspect_tables(spark: SparkSession, names: list[str], database: str = DATABASE) -> DataFrame:
+    """Per published table: rows and partitions answered by name, column
+    count, and NULL counts of the discount columns where present."""
+    parts = []
+    for name in names:
+        t = spark.table(f"{database}.{name}")
+        cols = t.columns
+        aggs = [
+            F.count(F.lit(1)).cast("bigint").alias("row_count"),
+            (F.count_distinct("dt") + F.max(F.col("dt").isNull().cast("int"))).cast("bigint").alias("partition_count"),
+            (F.count_if(F.col("discount").isNull()) if "discount" in cols else F.lit(None)).cast("bigint").alias("null_discount"),
+            (F.count_if(F.col("discount_no_null").isNull()) if "discount_no_null" in cols else F.lit(None))
+            .cast("bigint").alias("null_discount_no_null"),
+        ]
+        parts.append(
+            t.agg(*aggs).select(
+                F.lit(name).alias("table_name"), "row_count", F.lit(len(cols)).alias("column_count"),
+                "partition_count", "null_discount", "null_discount_no_null",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def warehouse_catalog_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, register and inspect the four warehouse tables."""
+    run = run_folder(spark, "warehouse_catalog_publish")
+    paths = build_all(spark, source_dir, run)
+    publish_tables(spark, paths, DATABASE, f"{run}/catalog")
+    return inspect_tables(spark, list(paths))
+
+
+DEFAULT_CATALOG_SQL = f"""
+SELECT r.category, avg(o.discount) AS avg_discount, avg(o.discount_no_null) AS avg_discount_no_null
+FROM {DATABASE}.order_detail_new o JOIN {DATABASE}.restaurant_detail_new r ON o.restaurant_id = r.id
+GROUP BY r.category
+"""
+
+
+def catalog_sql_scan(spark: SparkSession, source_dir: str, sql: str = DEFAULT_CATALOG_SQL) -> DataFrame:
+    """Publish the warehouse and run caller SQL over its tables by name (by
+    default, the discount report written in SQL)."""
+    run = run_folder(spark, "catalog_sql_scan")
+    paths = build_all(spark, source_dir, run)
+    publish_tables(spark, paths, DATABASE, f"{run}/catalog")
+    return catalog.catalog_sql_scan(spark, sql)
+
+
+# ------------------------------------------------------------ full refresh
+REFRESH_SCHEMA = T.StructType(
+    [
+        T.StructField("artifact", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("state", T.StringType()),
+    ]
+)
+ARTIFACTS = ["order_detail", "restaurant_detail", "order_detail_new", "restaurant_detail_new",
+             "discount_report", "cooking_report"]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
+def with_retry(step: Callable[[], object], retries: int = 1, delay_seconds: float = RETRY_DELAY_SECONDS):
+    """Run a step; on failure wait and retry (once by default).  Gate
+    failures are not retried: the data will not change by waiting."""
+    for attempt in range(retries + 1):
+        try:
+            return step()
+        except QualityGateError:
+            raise
+        except Exception:
+            if attempt == retries:
+                raise
+            log.warning("step failed, retrying in %s s", delay_seconds, exc_info=True)
+            time.sleep(delay_seconds)
+
+
+def refresh(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_root: str,
+    run_id: str | None = None,
+    database: str = DATABASE,
+    expected: dict[str, int] | None = None,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+) -> DataFrame:
+    """Rebuild, gate and publish all four tables and both reports.
+
+    ``run_id`` names the run folder (default: today's date); restarting with
+    the same id skips the steps already finished.  Returns one row per
+    artifact with the rows published and its state.
+    """
+    run_id = run_id or date.today().strftime("%Y%m%d")
+    run = f"{warehouse_root}/runs/{run_id}"
+    paths = {name: f"{run}/warehouse/{name}" for name in WAREHOUSE}
+    state = {a: ("skipped", None) for a in ARTIFACTS}
+
+    def step(name: str, fn: Callable[[], object]) -> None:
+        marker = f"{run}/_markers/{name}"
+        if _exists(spark, marker):
+            return
+        with_retry(fn, delay_seconds=retry_delay_seconds)
+        _mark(spark, marker)
+
+    landing = {"order_detail": f"{run}/landing/order_detail", "restaurant_detail": f"{run}/landing/restaurant_detail"}
+    step("land", lambda: warehouse.land_sources(spark, source_dir, f"{run}/landing"))
+    step("order_detail", lambda: warehouse.build_order_detail(spark, landing["order_detail"], paths["order_detail"]))
+    step("restaurant_detail",
+         lambda: warehouse.build_restaurant_detail(spark, landing["restaurant_detail"], paths["restaurant_detail"]))
+    step("order_detail_new",
+         lambda: warehouse.build_order_detail_new(spark, paths["order_detail"], paths["order_detail_new"]))
+    step("restaurant_detail_new",
+         lambda: warehouse.build_restaurant_detail_new(spark, paths["restaurant_detail"], paths["restaurant_detail_new"]))
+
+    want = expected or default_expectations(spark, source_dir)
+    gate = count_gate_results(spark, paths, want).collect()
+    failed = [r["table_name"] for r in gate if not r["passed"]]
+    if failed:
+        for r in gate:
+            state[r["table_name"]] = ("failed" if not r["passed"] else "skipped", None)
+        log.error("warehouse count gate failed for: %s", ", ".join(failed))
+        return spark.createDataFrame([(a, *reversed(state[a])) for a in ARTIFACTS], REFRESH_SCHEMA)
+
+    step("publish", lambda: publish_tables(spark, paths, database, f"{warehouse_root}/catalog"))
+    counts = {r["table_name"]: r["actual"] for r in gate}
+    for name in WAREHOUSE:
+        state[name] = ("published", counts[name])
+
+    orders_new = files.parquet_partitioned_scan(spark, paths["order_detail_new"], ORDER_DETAIL_NEW)
+    rest_new = files.parquet_partitioned_scan(spark, paths["restaurant_detail_new"], RESTAURANT_DETAIL_NEW)
+    reports = {
+        "discount_report": (discount_by_category(orders_new, rest_new), DISCOUNT_REPORT_FILE, DISCOUNT_REPORT_SCHEMA),
+        "cooking_report": (orders_by_cooking_bin(orders_new, rest_new), COOKING_REPORT_FILE, COOKING_REPORT_SCHEMA),
+    }
+    for name, (df, file_name, schema) in reports.items():
+        staged = f"{run}/reports/{file_name}"
+        step(f"{name}_export", lambda df=df, staged=staged, schema=schema: files.csv_report_export(df.select(*schema.names), staged))
+        written = files.csv_report_read(spark, staged, schema)
+        step(f"{name}_publish", lambda written=written, file_name=file_name: files.csv_report_export(
+            written, f"{warehouse_root}/reports/{file_name}"))
+        state[name] = ("published", written.count())
+    return spark.createDataFrame([(a, state[a][1], state[a][0]) for a in ARTIFACTS], REFRESH_SCHEMA)
+
+
+def daily_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One daily refresh of the whole warehouse into a fresh warehouse root."""
+    return refresh(spark, source_dir, run_folder(spark, "daily_full_refresh"))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m tiffin.plans.pipeline SOURCE_DIR WAREHOUSE_ROOT [RUN_ID]``."""
+    import sys
+
+    from tiffin.session import build_session
+
+    args = argv if argv is not None else sys.argv[1:]
+    spark = build_session()
+    refresh(spark, args[0], args[1], args[2] if len(args) > 2 else None).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

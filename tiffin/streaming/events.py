@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import day_key, normalised_status
+from tiffin.functions.columns import instant_to_ntz, ntz_to_instant
 from tiffin.session import run_folder
 from tiffin.sources import tables
 from tiffin.spec import STATUS_EVENTS
@@ -172,11 +173,16 @@ def windowed_counts_with_watermark(spark: SparkSession, source_dir: str) -> Data
     root = run_folder(spark, "windowed_counts_with_watermark")
     counted = (
         event_stream(spark, source_dir)
-        .withWatermark("event_time", WATERMARK_DELAY)
+        .withColumn("event_instant", ntz_to_instant("event_time"))
+        .withWatermark("event_instant", WATERMARK_DELAY)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("event_time", WINDOW))
+        .groupBy(F.window("event_instant", WINDOW))
         .agg(F.count(F.lit(1)).cast("bigint").alias("events"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events")
+        .select(
+            instant_to_ntz("window.start").alias("window_start"),
+            instant_to_ntz("window.end").alias("window_end"),
+            "events",
+        )
     )
     out = f"{root}/counts"
     q = (
