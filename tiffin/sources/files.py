@@ -28,24 +28,39 @@ TEXT_OPTIONS = {
 
 
 # ---------------------------------------------------------------- CSV loads
+# Read-side marker for a quoted empty field, so that "" (the empty string)
+# and an unquoted empty field (NULL) stay apart; mapped back to "" on read.
+_EMPTY_MARKER = "\u0001"
+
+
 def csv_typed_load(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Read comma CSV with a header into typed columns.
 
-    Fields are quoted where needed and NULL is an empty unquoted field.  With
-    ``strict`` a value that does not fit its type fails the job (FAILFAST);
-    note that only actions that parse every column see such values.
+    Fields are quoted where needed; an unquoted empty field is NULL, a quoted
+    empty field ``""`` is the empty string.  With ``strict`` a value that does
+    not fit its type fails the job (FAILFAST); only actions that parse every
+    column see such values, so callers write or fully scan the result.
     """
-    return (
+    raw = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("quote", '"')
         .option("escape", '"')
+        .option("emptyValue", _EMPTY_MARKER)
         .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def csv_source_write(df: DataFrame, path: str) -> None:
@@ -232,13 +247,4 @@ def csv_report_export(df: DataFrame, path: str) -> str:
 
 def csv_report_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported report back with its declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    return csv_typed_load(spark, path, schema, strict=True)
