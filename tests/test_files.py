@@ -98,3 +98,18 @@ def test_legacy_decimal_encoding(spark, scratch):
     back = files.parquet_partitioned_scan(spark, f"{scratch}/rest", RESTAURANT_DETAIL)
     assert back.schema["dt"].dataType == T.StringType()
     assert back.collect()[0]["dt"] == "latest"
+
+
+def test_source_extract_landing_records_parse_back(spark, sf0001):
+    import csv
+
+    from tiffin.plans.warehouse import source_extract_landing
+    from tiffin.sources import tables
+
+    landed = source_extract_landing(spark, sf0001).collect()
+    for name, width in (("order_detail", 8), ("restaurant_detail", 6)):
+        records = [r["record"] for r in landed if r["source_table"] == name]
+        parsed = [[None if v == files.NULL_MARKER else v for v in next(csv.reader([rec]))] for rec in records]
+        assert all(len(p) == width for p in parsed)
+        source = files.as_text_fields(tables.read_source(spark, sf0001, name)).collect()
+        assert sorted(map(tuple, parsed), key=str) == sorted(map(tuple, source), key=str)

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tiffin.plans import pipeline, warehouse
+from tiffin.plans import refresh, warehouse
 from tiffin.sources import files, tables
 from tiffin.spec import ORDER_DETAIL
 
@@ -48,9 +48,9 @@ def test_day_replace_is_idempotent_and_local(spark, sf0001, scratch):
 
 
 def test_catalog_publish_and_republish(spark, sf0001, scratch):
-    paths = pipeline.build_all(spark, sf0001, scratch)
-    pipeline.publish_tables(spark, paths, "tiffin_test", f"{scratch}/catalog")
-    info = {r["table_name"]: r for r in pipeline.inspect_tables(spark, list(paths), "tiffin_test").collect()}
+    paths = refresh.build_all(spark, sf0001, scratch)
+    refresh.publish_tables(spark, paths, "tiffin_test", f"{scratch}/catalog")
+    info = {r["table_name"]: r for r in refresh.inspect_tables(spark, list(paths), "tiffin_test").collect()}
     n = tables.orders(spark, sf0001).count()
     assert info["order_detail"]["row_count"] == n and info["order_detail_new"]["null_discount_no_null"] == 0
     assert [info[t]["column_count"] for t in ("order_detail", "restaurant_detail", "order_detail_new",
@@ -64,27 +64,27 @@ def test_catalog_publish_and_republish(spark, sf0001, scratch):
     orders = files.parquet_partitioned_scan(spark, paths["order_detail"], ORDER_DETAIL)
     # the new content is materialised first: the table is read and replaced
     files.parquet_daily_write(orders.where(~F.col("dt").eqNullSafe("20210115")).checkpoint(eager=True), paths["order_detail"])
-    pipeline.publish_tables(spark, {"order_detail": paths["order_detail"]}, "tiffin_test")
+    refresh.publish_tables(spark, {"order_detail": paths["order_detail"]}, "tiffin_test")
     parts = {r[0] for r in spark.sql("SHOW PARTITIONS tiffin_test.order_detail").collect()}
     assert "dt=20210115" not in parts and "dt=20210116" in parts
 
 
 def test_refresh_rerun_gate_and_restart(spark, sf0001, scratch):
     root = f"{scratch}/wh"
-    first = {r["artifact"]: (r["row_count"], r["state"]) for r in pipeline.refresh(spark, sf0001, root, "r1").collect()}
+    first = {r["artifact"]: (r["row_count"], r["state"]) for r in refresh.refresh(spark, sf0001, root, "r1").collect()}
     assert {s for _, s in first.values()} == {"published"}
     report = _local(f"{root}/reports/discount.csv")
     with open(report) as fh:
         published = fh.read()
     # a failed gate publishes nothing and leaves the last reports intact
     bad = {"order_detail": 1, "order_detail_new": 1, "restaurant_detail": 1, "restaurant_detail_new": 1}
-    failed = {r["artifact"]: r["state"] for r in pipeline.refresh(spark, sf0001, root, "r2", expected=bad).collect()}
+    failed = {r["artifact"]: r["state"] for r in refresh.refresh(spark, sf0001, root, "r2", expected=bad).collect()}
     assert failed["order_detail"] == "failed" and failed["discount_report"] == "skipped"
     with open(report) as fh:
         assert fh.read() == published
     assert spark.table("warehouse.order_detail").count() == first["order_detail"][0]
     # restarting r2 with correct expectations finishes it; the result equals a clean run
-    again = {r["artifact"]: (r["row_count"], r["state"]) for r in pipeline.refresh(spark, sf0001, root, "r2").collect()}
+    again = {r["artifact"]: (r["row_count"], r["state"]) for r in refresh.refresh(spark, sf0001, root, "r2").collect()}
     assert again == first
     with open(report) as fh:
         assert sorted(fh.read().splitlines()) == sorted(published.splitlines())
@@ -102,16 +102,35 @@ def test_source_load_gate(spark, scratch):
     for name, text in {"good.csv": good, "dup.csv": dup, "bad.csv": badval, "rest.csv": rest}.items():
         with open(os.path.join(base, name), "w") as fh:
             fh.write(text)
-    ok = pipeline.load_source_tables(spark, {"order_detail": f"{base}/good.csv", "restaurant_detail": f"{base}/rest.csv"},
+    ok = refresh.load_source_tables(spark, {"order_detail": f"{base}/good.csv", "restaurant_detail": f"{base}/rest.csv"},
                                      f"{scratch}/db1")
     assert {r["table_name"]: (r["file_rows"], r["loaded_rows"], r["passed"]) for r in ok.collect()} == {
         "order_detail": (2, 2, True), "restaurant_detail": (1, 1, True)}
-    res = pipeline.load_source_tables(spark, {"order_detail": f"{base}/dup.csv", "restaurant_detail": f"{base}/rest.csv"},
+    res = refresh.load_source_tables(spark, {"order_detail": f"{base}/dup.csv", "restaurant_detail": f"{base}/rest.csv"},
                                       f"{scratch}/db2")
     rows = {r["table_name"]: r for r in res.collect()}
     assert rows["order_detail"]["duplicate_keys"] == 1 and rows["order_detail"]["loaded_rows"] == 0
-    with pytest.raises(pipeline.QualityGateError) as err:
-        pipeline.source_load_gate(res)
+    with pytest.raises(refresh.QualityGateError) as err:
+        refresh.source_load_gate(res)
     assert err.value.failures == ["order_detail"]
-    res = pipeline.load_source_tables(spark, {"order_detail": f"{base}/bad.csv"}, f"{scratch}/db3")
+    res = refresh.load_source_tables(spark, {"order_detail": f"{base}/bad.csv"}, f"{scratch}/db3")
     assert [(r["loaded_rows"], r["passed"]) for r in res.collect()] == [(0, False)]
+
+
+def test_count_gate_defaults_pass(spark, sf0001):
+    rows = {r["table_name"]: r for r in refresh.warehouse_count_gate(spark, sf0001).collect()}
+    n_orders = tables.orders(spark, sf0001).count()
+    n_rest = tables.restaurants(spark, sf0001).count()
+    assert {k: (r["expected"], r["actual"], r["passed"]) for k, r in rows.items()} == {
+        "order_detail": (n_orders, n_orders, True), "order_detail_new": (n_orders, n_orders, True),
+        "restaurant_detail": (n_rest, n_rest, True), "restaurant_detail_new": (n_rest, n_rest, True)}
+
+
+def test_count_gate_names_every_failure(spark, sf0001, scratch):
+    paths = refresh.build_all(spark, sf0001, scratch)
+    want = {"order_detail": 1, "order_detail_new": 2, "restaurant_detail": tables.restaurants(spark, sf0001).count(),
+            "restaurant_detail_new": 3}
+    res = refresh.count_gate_results(spark, paths, want)
+    with pytest.raises(refresh.QualityGateError) as err:
+        refresh.raise_on_failures(res, "warehouse count gate", "table_name")
+    assert sorted(err.value.failures) == ["order_detail", "order_detail_new", "restaurant_detail_new"]

@@ -1,26 +1,19 @@
-"""Model quality metrics computed as distributed aggregates."""
+"""Model quality metrics, computed by distributed Spark jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def roc_auc(df: DataFrame, score: str, label: str) -> float:
-    """Area under the ROC curve (ties share their average rank).
-
-    Scores are counted per distinct value first; the rank sums then run over
-    distinct scores, one small row each."""
-    per = df.groupBy(score).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos"))
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per.withColumn("below", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    ranked = ranked.withColumn("avg_rank", F.col("below") + (F.col("n") + 1) / 2.0)
-    r = ranked.agg(F.sum(F.col("avg_rank") * F.col("pos")).alias("rs"), F.sum("pos").alias("p"), F.sum("n").alias("t")).collect()[0]
-    p, t = r["p"], r["t"]
-    neg = t - p
-    if not p or not neg:
-        return float("nan")
-    return float((r["rs"] - p * (p + 1) / 2.0) / (p * neg))
+    """Exact area under the ROC curve (no score binning).  The evaluator
+    sorts scores with a range-partitioned distributed sort."""
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
+    )
+    return float(evaluator.evaluate(df.select(F.col(score).cast("double"), F.col(label).cast("double"))))
 
 
 def mean_absolute_error(df: DataFrame, prediction: str, label: str) -> float:

@@ -323,7 +323,7 @@ def daily_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``python -m tiffin.plans.pipeline SOURCE_DIR WAREHOUSE_ROOT [RUN_ID]``."""
+    """Command line: ``python -m tiffin.plans.refresh SOURCE_DIR WAREHOUSE_ROOT [RUN_ID]``."""
     import sys
 
     from tiffin.session import build_session
