@@ -30,10 +30,8 @@ PLACED, ACCEPTED, PICKED_UP, DELIVERED, CANCELLED = "PLACED", "ACCEPTED", "PICKE
 WINDOW = "15 minutes"
 WATERMARK_DELAY = "2 hours"
 SESSION_GAP = "30 minutes"
-# Spark merges two sessions whose bounds touch, but a silence of exactly the
-# gap must start a new session: merge with a gap one microsecond shorter and
-# add the microsecond back to the reported end.
-_SESSION_MERGE_GAP = "29 minutes 59 seconds 999999 microseconds"
+_SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+_EPOCH = "1970-01-01 00:00:00"
 LATE_SECONDS = 3600
 
 
@@ -245,13 +243,29 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def driver_sessions(events: DataFrame) -> DataFrame:
     """Sessions per driver split by 30 minutes of silence.
 
-    ``session_window`` merges sessions within each task before the shuffle,
-    so a very active driver reaches the final merge as a few sessions per
-    task, not as all of its events."""
-    return (
+    Events closer than the gap always share a session, so each driver's
+    events are first summarised per minute (first and last time, count) with
+    a map-side-combined aggregate.  The summaries are then merged with a
+    session window whose gap runs from each summary's first time to 30
+    minutes after its last.  The merge therefore sees at most one row per
+    driver and active minute -- bounded by the calendar, not by how many
+    events a very active driver produces.
+    """
+    minutes = (
         events.where(F.col("driver_id").isNotNull())
-        .groupBy("driver_id", F.session_window("event_time", _SESSION_MERGE_GAP).alias("s"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("events"))
+        .groupBy("driver_id", F.timestamp_diff("MINUTE", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("event_time"))
+                 .alias("__minute"))
+        .agg(F.min("event_time").alias("__first"), F.max("event_time").alias("__last"),
+             F.count(F.lit(1)).alias("__n"))
+    )
+    # Spark merges windows whose bounds touch, but a silence of exactly the gap
+    # starts a new session: each window ends one microsecond short of
+    # last + gap, and the microsecond is added back to the reported end.
+    span_micros = F.timestamp_diff("MICROSECOND", F.col("__first"), F.col("__last")) + F.lit(_SESSION_GAP_MICROS - 1)
+    gap = F.make_interval(secs=(span_micros / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return (
+        minutes.groupBy("driver_id", F.session_window("__first", gap).alias("s"))
+        .agg(F.sum("__n").cast("bigint").alias("events"))
         .select(
             "driver_id",
             F.col("s.start").cast("timestamp_ntz").alias("session_start"),
