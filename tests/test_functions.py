@@ -130,3 +130,17 @@ def test_status_and_fill_helpers(spark):
     assert [r[0] for r in rows] == ["COMPLETED", "CANCELLED", None]
     assert [r[1] for r in rows] == [0.0, 0.0, 2.5]
     assert cooking_bin(F.lit(1.0)) is not None
+
+
+def test_positional_names_and_constant(spark):
+    import pytest
+
+    from tiffin.operators.transforms import constant_column, filter_is_null, rename_positional
+
+    df = spark.createDataFrame([("a", None), ("b", 1.0)], "_c0 string, _c1 double")
+    named = rename_positional(df, ["id", "x"])
+    assert named.columns == ["id", "x"]
+    with pytest.raises(ValueError):
+        rename_positional(df, ["id", "x", "extra"])
+    assert [r["dt"] for r in constant_column(named, "dt", "latest").collect()] == ["latest", "latest"]
+    assert [r["id"] for r in filter_is_null(named, "x").collect()] == ["a"]

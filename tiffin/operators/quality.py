@@ -94,7 +94,3 @@ def key_violations(df: DataFrame, key_cols: list[str]) -> DataFrame:
         any_null = cond if any_null is None else (any_null | cond)
     return per_key.where(any_null | (F.col("row_count") > 1))
 
-
-def failed_line_count(values, ok) -> object:
-    """Count of values that are present but fail a check column."""
-    return F.count_if(values.isNotNull() & ~ok)

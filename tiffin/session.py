@@ -19,12 +19,31 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "tiffin", **conf: str) -> SparkSession:
-    """Create (or fetch) a session with the recommended settings applied."""
+# Sizing for a large cluster.  Many shuffle partitions, coalesced at run time
+# to about 128 MB each, keep every task within executor memory at any scale;
+# 256 MB input splits keep the task count of a full scan moderate; a skewed
+# partition is split once it is five times the median; aggregation and
+# de-duplication state of the streams lives in RocksDB on local disk (and in
+# checkpoints) rather than in executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "tiffin", cluster: bool = False, **conf: str) -> SparkSession:
+    """Create (or fetch) a session with the recommended settings applied;
+    ``cluster`` adds the large-cluster sizing."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tiffin.operators.transforms import constant_column
 from tiffin.spec import TableSpec
 
 # Marker for NULL in text landings, so that NULL and the empty string differ.
@@ -185,7 +186,7 @@ def parquet_days_replace(df: DataFrame, path: str, partition_col: str = "dt", le
 def parquet_snapshot_write(df: DataFrame, path: str, label: str = "latest", legacy: bool = True) -> None:
     """Replace a dimension snapshot held in the single partition ``dt=label``."""
     spark = df.sparkSession
-    out = df.withColumn("dt", F.lit(label)).hint("rebalance")
+    out = constant_column(df, "dt", label).hint("rebalance")
     with legacy_parquet_format(spark, legacy):
         out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dt").parquet(path)
 
