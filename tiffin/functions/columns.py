@@ -75,3 +75,16 @@ def ntz_to_instant(ts: Column | str) -> Column:
 def instant_to_ntz(ts: Column | str) -> Column:
     """Inverse of ``ntz_to_instant``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A zoneless timestamp truncated to its hour, computed on the zoneless
+    fields themselves (no session time zone, so no daylight-saving shift)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def week_monday(ts: Column | str) -> Column:
+    """The Monday of a timestamp's (or date's) week, as a date."""
+    d = F.to_date(_col(ts))
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)

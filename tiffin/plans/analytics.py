@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import cooking_bin, day_key, normalised_status, to_coordinate, to_float32
+from tiffin.functions.columns import week_monday
 from tiffin.operators.joins import distinct_by_key, fact_dimension_join
 from tiffin.operators.ordered import with_previous
 from tiffin.operators.percentiles import approx_percentiles, exact_percentiles
@@ -253,7 +254,7 @@ def user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     weeks = (
         tables.orders(spark, source_dir)
         .where(F.col("user_id").isNotNull() & ts.isNotNull())
-        .select("user_id", F.to_date(F.date_trunc("week", ts)).alias("week"))
+        .select("user_id", week_monday(ts).alias("week"))
         .distinct()
     )
     cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import day_key, normalised_status
-from tiffin.functions.columns import instant_to_ntz, ntz_to_instant
+from tiffin.functions.columns import hour_start, instant_to_ntz, ntz_to_instant
 from tiffin.session import run_folder
 from tiffin.sources import tables
 from tiffin.spec import STATUS_EVENTS
@@ -202,7 +202,7 @@ def restaurant_hourly_activity(spark: SparkSession, source_dir: str) -> DataFram
     agg = (
         distinct_events(event_stream(spark, source_dir))
         .where(F.col("restaurant_id").isNotNull())
-        .groupBy("restaurant_id", F.date_trunc("hour", "event_time").alias("hour_start"))
+        .groupBy("restaurant_id", hour_start("event_time").alias("hour_start"))
         .agg(
             F.count_if(st == PLACED).cast("bigint").alias("placed"),
             F.count_if(st == ACCEPTED).cast("bigint").alias("accepted"),
@@ -213,9 +213,7 @@ def restaurant_hourly_activity(spark: SparkSession, source_dir: str) -> DataFram
     )
     table = _upsert_job(spark, agg, ["restaurant_id", "hour_start"], root)
     return _final(spark, table, "restaurant_id string, hour_start timestamp_ntz, placed bigint, accepted bigint, "
-                                "picked_up bigint, delivered bigint, cancelled bigint").select(
-        "restaurant_id", F.col("hour_start").cast("timestamp_ntz"), "placed", "accepted", "picked_up", "delivered", "cancelled"
-    )
+                                "picked_up bigint, delivered bigint, cancelled bigint")
 
 
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
