@@ -51,7 +51,7 @@ def test_upsert_restart_and_late_events(spark, sf0001, scratch):
         return events._upsert_job(spark, agg, ["order_id"], root)
 
     _write_chunk(spark, pdf.iloc[:half], STATUS_EVENTS.schema, src)
-    run()
+    run().compact(spark)  # later reads start from the compacted base
     _write_chunk(spark, pdf.iloc[half:], STATUS_EVENTS.schema, src)
     table = run()
     got = table.read(spark)

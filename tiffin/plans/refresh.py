@@ -39,10 +39,8 @@ from tiffin.plans.reports import (
 from tiffin.session import run_folder
 from tiffin.sources import catalog, files, tables
 from tiffin.spec import (
-    ORDER_DETAIL,
     ORDER_DETAIL_NEW,
     ORDER_SOURCE,
-    RESTAURANT_DETAIL,
     RESTAURANT_DETAIL_NEW,
     RESTAURANT_SOURCE,
     WAREHOUSE,

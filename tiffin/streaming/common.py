@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.operators.joins import null_safe_join
 from tiffin.spec import TableSpec
 
 
@@ -39,53 +40,62 @@ def run_available(query: StreamingQuery) -> None:
 
 
 class KeyedTable:
-    """A table with one row per key, upserted from micro-batches.
-
-    Each micro-batch writes a complete new version into its own folder named
-    by batch id; a replayed batch (after a restart) overwrites exactly its own
-    version, computed from the version before it, so the result is the same
-    as a single clean run.  Readers take the newest complete version.
+    """A table with one row per key, upserted from micro-batches (merge on
+    read).
+
+    Each micro-batch of an update-mode aggregation holds the complete new row
+    of every key it touched.  ``upsert`` writes just those rows into the
+    batch's own folder, so a write costs the size of the batch, not of the
+    table, and a batch replayed after a restart overwrites exactly its own
+    folder.  ``read`` takes, per key, the row of the latest batch -- an
+    aggregate with ``max_by`` that is combined map-side.  ``compact`` folds
+    all batches so far into a base version that later reads start from.
     """
 
-    def __init__(self, root: str, keys: list[str]):
+    def __init__(self, root: str, keys: list[str], schema: T.StructType):
         self.root = root.rstrip("/")
         self.keys = keys
+        self.schema = schema
+
+    def _batch_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        p, fs = _fs(spark, self.root)
+    def _listing(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
+        p, fs = _fs(spark, f"{self.root}/{folder}")
         if not fs.exists(p):
             return []
-        out = []
+        done = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self._versions(spark) if before is None or v < before]
-        if not versions:
-            return None
-        return spark.read.parquet(self._path(versions[-1]))
+            if name.startswith(prefix) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(int(name[len(prefix):]))
+        return sorted(done)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of complete rows for their keys.
-
-        The batch is first written to its own staging folder, so it is
-        computed once even though the merge reads it twice."""
-        spark = batch.sparkSession
-        staged_path = f"{self.root}/_staging/b={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        previous = self.read(spark, before=batch_id)
-        if previous is None:
-            merged = staged
-        else:
-            kept = null_safe_join(previous, staged.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(staged)
-        merged.write.mode("overwrite").parquet(self._path(batch_id))
-        p, fs = _fs(spark, staged_path)
-        fs.delete(p, True)  # the staging folder was written just above
+        batch.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id:012d}")
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        bases = self._listing(spark, "base", "upto=")
+        deltas = [b for b in self._listing(spark, "deltas", "batch=") if not bases or b > bases[-1]]
+        parts = []
+        if bases:
+            parts.append(spark.read.schema(self.schema).parquet(f"{self.root}/base/upto={bases[-1]:012d}")
+                         .withColumn("batch", F.lit(bases[-1]).cast("long")))
+        if deltas:
+            paths = [f"{self.root}/deltas/batch={b:012d}" for b in deltas]
+            parts.append(spark.read.schema(self._batch_schema()).option("basePath", f"{self.root}/deltas").parquet(*paths))
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        values = [c for c in self.schema.names if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("__v"))
+        return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current rows as a base version covering every batch so
+        far; reads then skip the older batch folders."""
+        deltas = self._listing(spark, "deltas", "batch=")
+        current = self.read(spark)
+        if current is None or not deltas:
+            return
+        current.write.mode("overwrite").parquet(f"{self.root}/base/upto={deltas[-1]:012d}")

@@ -52,7 +52,7 @@ def _upsert_job(
     keys: list[str],
     root: str,
 ) -> KeyedTable:
-    table = KeyedTable(f"{root}/table", keys)
+    table = KeyedTable(f"{root}/table", keys, aggregated.schema)
     q = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))
