@@ -74,8 +74,8 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    dangling = nodes.agg(F.count_if(~F.col("__has_out"))).collect()[0][0] / n
     for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("__has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
         contrib = (
             trans.join(ranks.select(F.col("node").alias(src), "rank"), src)
             .groupBy(dst)
@@ -87,11 +87,17 @@ def pagerank(
             .select("node", "__has_out", (F.lit(base) + F.lit(damping) * F.coalesce("__in", F.lit(0.0))).alias("rank"))
         )
         new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        delta = (
-            new.alias("a").join(ranks.alias("b"), "node").agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).collect()[0][0]
+        # One pass gives both the change since the last step and the rank
+        # held by dangling nodes, which the next step spreads evenly.
+        stats = (
+            new.alias("a").join(ranks.alias("b"), "node")
+            .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("delta"),
+                 F.sum(F.when(~F.col("a.__has_out"), F.col("a.rank"))).alias("dangling"))
+            .collect()[0]
         )
         ranks.unpersist()
         ranks = new
-        if delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             return ranks.select("node", "rank")
     raise RuntimeError(f"pagerank did not reach tolerance {tol} in {max_iter} iterations")
