@@ -1,4 +1,4 @@
-"""Helpers to compare a job's result with reference SQL run in DuckDB."""
+"""Helpers to compare a job's result with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Zoneless times must not depend on the session time zone.  The jobs below
 re-run under a zone whose clocks jump forward on 2021-03-14 (inside the data's
-span) and must still match the reference SQL."""
+span) and must still match the expected-result SQL."""
 
 from __future__ import annotations
 

@@ -344,7 +344,7 @@ def stratified_order_sample(spark: SparkSession, source_dir: str, fraction: floa
     return sample.withColumn("dt", day_key("order_created_timestamp"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- expected-result SQL (DuckDB)
 _RESTAURANTS_SQL = """(SELECT id, any_value(category) AS category,
         any_value(CAST(estimated_cooking_time AS FLOAT)) AS c
    FROM restaurant_detail GROUP BY id)"""

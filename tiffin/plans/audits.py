@@ -201,7 +201,7 @@ def restaurant_validation_quarantine(spark: SparkSession, source_dir: str) -> Da
     return spark.read.parquet(f"{out}/outcome=quarantine").select("id", "reasons")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- expected-result SQL (DuckDB)
 PRIMARY_KEY_CHECK_SQL = """
 WITH od AS (SELECT id, count(*) AS n FROM order_detail GROUP BY id),
      odd AS (SELECT id, count(*) AS d FROM (SELECT DISTINCT * FROM order_detail) GROUP BY id),

@@ -157,7 +157,7 @@ def restaurant_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame
     return staged.select(*RESTAURANT_DETAIL.columns, "source")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- expected-result SQL (DuckDB)
 _NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 

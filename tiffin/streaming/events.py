@@ -319,7 +319,7 @@ def event_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     return reconcile(outcomes, tables.orders(spark, source_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- expected-result SQL (DuckDB)
 STATUS_EVENT_DEDUP_SQL = "SELECT DISTINCT * FROM order_status_events"
 
 ORDER_STATUS_UPSERT_SQL = """
