@@ -134,3 +134,26 @@ def test_count_gate_names_every_failure(spark, sf0001, scratch):
     with pytest.raises(refresh.QualityGateError) as err:
         refresh.raise_on_failures(res, "warehouse count gate", "table_name")
     assert sorted(err.value.failures) == ["order_detail", "order_detail_new", "restaurant_detail_new"]
+
+
+def test_validation_with_no_failures(spark, scratch):
+    from tiffin.plans.audits import _reasons, _write_outcomes
+
+    # Made-up rows that pass every check.
+    df = spark.createDataFrame([("a1", 1), ("a2", 2)], "id string, price int")
+    flagged = df.select("*", _reasons({"negative_price": F.col("price") < 0}).alias("reasons"))
+    assert _write_outcomes(flagged, scratch).count() == 0
+
+
+def test_every_job_runs_on_empty_tables(spark, sf0001, scratch):
+    from tiffin.jobs import JOBS
+
+    for t in ("order_detail", "restaurant_detail", "order_status_events", "extract_lines"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").limit(0).write.parquet(f"{scratch}/{t}.parquet")
+    failures = {}
+    for name, job in JOBS.items():
+        try:
+            job(spark, scratch).count()
+        except Exception as exc:  # collect every failing job, not just the first
+            failures[name] = str(exc).splitlines()[0]
+    assert failures == {}

@@ -144,13 +144,16 @@ def _reasons(checks: dict[str, F.Column]) -> F.Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks.items())])))
 
 
-def _write_outcomes(flagged: DataFrame, run: str) -> str:
+def _write_outcomes(flagged: DataFrame, run: str) -> DataFrame:
     """Write valid rows and failing rows (with reasons) in one pass, as two
-    folders of one write: ``outcome=clean`` and ``outcome=quarantine``."""
+    folders of one write: ``outcome=clean`` and ``outcome=quarantine``.
+    Returns the quarantined rows read back (empty when every row is valid)."""
     out = f"{run}/validated"
     outcome = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
-    flagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return out
+    flagged = flagged.withColumn("outcome", outcome)
+    flagged.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    spark = flagged.sparkSession
+    return spark.read.schema(flagged.schema).parquet(out).where(F.col("outcome") == "quarantine")
 
 
 def _repeated_ids(df: DataFrame) -> DataFrame:
@@ -176,8 +179,7 @@ def order_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFra
         "repeated_id": F.coalesce(F.col("__repeated"), F.lit(False)),
     }
     flagged = o.select(*ORDER_SOURCE.columns, _reasons(checks).alias("reasons"))
-    out = _write_outcomes(flagged, run_folder(spark, "order_validation"))
-    return spark.read.parquet(f"{out}/outcome=quarantine").select("id", "reasons")
+    return _write_outcomes(flagged, run_folder(spark, "order_validation")).select("id", "reasons")
 
 
 def restaurant_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,8 +199,7 @@ def restaurant_validation_quarantine(spark: SparkSession, source_dir: str) -> Da
     }
     checks = {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()}
     flagged = r.select(*RESTAURANT_SOURCE.columns, _reasons(checks).alias("reasons"))
-    out = _write_outcomes(flagged, run_folder(spark, "restaurant_validation"))
-    return spark.read.parquet(f"{out}/outcome=quarantine").select("id", "reasons")
+    return _write_outcomes(flagged, run_folder(spark, "restaurant_validation")).select("id", "reasons")
 
 
 # ------------------------------------------- expected-result SQL (DuckDB)
