@@ -229,18 +229,21 @@ def driver_daily_workload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reorder_rate_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per restaurant: customers, customers with two or more distinct orders
-    there, and their share."""
+    there, and their share.
+
+    A customer has two distinct order ids at a restaurant exactly when the
+    smallest and largest of them differ, so one map-side-combined aggregate
+    per (restaurant, customer) replaces an exact distinct count."""
     per_user = (
         tables.orders(spark, source_dir)
-        .where(F.col("restaurant_id").isNotNull() & F.col("user_id").isNotNull())
-        .select("restaurant_id", "user_id", "id")
-        .distinct()
+        .where(F.col("restaurant_id").isNotNull() & F.col("user_id").isNotNull() & F.col("id").isNotNull())
         .groupBy("restaurant_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
     )
     return (
         per_user.groupBy("restaurant_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("users"), F.count_if(F.col("n") >= 2).cast("bigint").alias("repeat_users"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("users"),
+             F.count_if(F.col("lo") != F.col("hi")).cast("bigint").alias("repeat_users"))
         .withColumn("repeat_share", F.col("repeat_users") / F.col("users"))
     )
 
@@ -248,21 +251,21 @@ def reorder_rate_by_restaurant(spark: SparkSession, source_dir: str) -> DataFram
 def user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly retention by cohort (Monday of the first order's week).
 
-    Orders collapse to distinct (user, week) pairs first, so every later step
-    works on at most one row per user and week."""
+    Each customer's active weeks are gathered in one map-side-combined
+    aggregate; a customer has at most one entry per calendar week, so the
+    set is bounded by the calendar however many orders the customer places.
+    The cohort is the earliest of them."""
     ts = F.col("order_created_timestamp")
     weeks = (
         tables.orders(spark, source_dir)
         .where(F.col("user_id").isNotNull() & ts.isNotNull())
-        .select("user_id", week_monday(ts).alias("week"))
-        .distinct()
-    )
-    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    return (
-        weeks.join(cohorts, "user_id")
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("active_users"))
+        .groupBy("user_id")
+        .agg(F.collect_set(week_monday(ts)).alias("weeks"))
+        .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
     )
+    return weeks.groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("active_users"))
 
 
 def user_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
