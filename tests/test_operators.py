@@ -215,3 +215,12 @@ def test_learned_models_quality(spark, sf001):
     assert scores.where((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1)).count() == 0
     pred = models.delivery_time_predictions(spark, sf001).cache()
     assert mean_absolute_error(pred, "predicted_minutes", "label") <= 0.95 * mean_absolute_error(pred, "train_mean", "label")
+
+
+def test_with_previous_with_empty_partitions(spark):
+    # Made-up rows: far fewer rows than partitions, so many partitions are
+    # empty and carries must skip them.
+    rows = [("a", 1, "x1"), ("a", 5, "x5"), ("b", 2, "y2"), ("a", 9, "x9"), ("c", 1, "z1"), ("b", 3, "y3")]
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    got = {(r["k"], r["t"]): r["prev_v"] for r in with_previous(df, ["k"], ["t"], ["v"], num_partitions=50).collect()}
+    assert got == {("a", 1): None, ("a", 5): "x1", ("a", 9): "x5", ("b", 2): None, ("b", 3): "y2", ("c", 1): None}
