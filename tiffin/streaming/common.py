@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiffin.spec import TableSpec
 
@@ -31,6 +31,16 @@ def read_table_stream(spark: SparkSession, path: str, spec: TableSpec, max_files
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+# Default trigger of the jobs: process everything available, then stop.  A
+# continuous deployment passes e.g. {"processingTime": "1 minute"} instead.
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream writer with its checkpoint folder and trigger."""
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process all input, re-raising
     its failure if any."""

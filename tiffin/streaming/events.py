@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions import day_key, normalised_status
 from tiffin.functions.columns import hour_start, instant_to_ntz, ntz_to_instant
 from tiffin.session import run_folder
 from tiffin.sources import tables
 from tiffin.spec import STATUS_EVENTS
-from tiffin.streaming.common import KeyedTable, read_table_stream, run_available
+from tiffin.streaming.common import KeyedTable, read_table_stream, run_available, start
 
 PLACED, ACCEPTED, PICKED_UP, DELIVERED, CANCELLED = "PLACED", "ACCEPTED", "PICKED_UP", "DELIVERED", "CANCELLED"
 WINDOW = "15 minutes"
@@ -46,21 +47,20 @@ def distinct_events(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["event_id"])
 
 
-def _upsert_job(
-    spark: SparkSession,
-    aggregated: DataFrame,
-    keys: list[str],
-    root: str,
-) -> KeyedTable:
+def start_keyed_table(
+    aggregated: DataFrame, keys: list[str], root: str, trigger: dict | None = None
+) -> tuple[StreamingQuery, KeyedTable]:
+    """Start an update-mode aggregation that upserts its rows, batch by
+    batch, into a keyed table under ``root``; restarting on the same
+    ``root`` resumes from the checkpoint."""
     table = KeyedTable(f"{root}/table", keys, aggregated.schema)
-    q = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))
+    return start(writer, f"{root}/checkpoint", trigger), table
+
+
+def _upsert_job(spark: SparkSession, aggregated: DataFrame, keys: list[str], root: str) -> KeyedTable:
+    query, table = start_keyed_table(aggregated, keys, root)
+    run_available(query)
     return table
 
 
@@ -70,21 +70,24 @@ def _final(spark: SparkSession, table: KeyedTable, empty_schema: str) -> DataFra
 
 
 # -------------------------------------------------------------- dedup sink
-def land_distinct_events(spark: SparkSession, source_dir: str, root: str) -> str:
-    """Stream distinct events into a Parquet table; the file sink commits
-    each micro-batch once, so a restart never writes an event twice."""
-    out = f"{root}/events"
-    q = (
-        distinct_events(event_stream(spark, source_dir))
+def start_distinct_events(spark: SparkSession, source_dir: str, root: str, trigger: dict | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start streaming distinct events into the Parquet table ``root/events``.
+    The file sink commits each micro-batch once, so a restart never writes
+    an event twice."""
+    writer = (
+        distinct_events(event_stream(spark, source_dir, max_files_per_trigger))
         .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{root}/checkpoint")
+        .option("path", f"{root}/events")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    run_available(q)
-    return out
+    return start(writer, f"{root}/checkpoint", trigger)
+
+
+def land_distinct_events(spark: SparkSession, source_dir: str, root: str) -> str:
+    """Land every available distinct event and return the table's path."""
+    run_available(start_distinct_events(spark, source_dir, root))
+    return f"{root}/events"
 
 
 def status_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,14 +166,16 @@ def status_counts_by_window(spark: SparkSession, source_dir: str) -> DataFrame:
     return _final(spark, table, "window_start timestamp_ntz, status string, events bigint")
 
 
-def windowed_counts_with_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct events per 15-minute window with bounded state: the event-time
-    watermark trails the latest event by two hours; windows are emitted once
-    they close and events later than the watermark are dropped.  State for
-    de-duplication and for windows is released as the watermark passes."""
-    root = run_folder(spark, "windowed_counts_with_watermark")
+def start_windowed_counts(spark: SparkSession, source_dir: str, root: str, trigger: dict | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start counting distinct events per 15-minute window with bounded state.
+
+    The event-time watermark trails the latest event by two hours; windows
+    are appended to ``root/counts`` once they close, and events later than
+    the watermark are dropped.  De-duplication and window state are released
+    as the watermark passes."""
     counted = (
-        event_stream(spark, source_dir)
+        event_stream(spark, source_dir, max_files_per_trigger)
         .withColumn("event_instant", ntz_to_instant("event_time"))
         .withWatermark("event_instant", WATERMARK_DELAY)
         .dropDuplicatesWithinWatermark(["event_id"])
@@ -182,17 +187,18 @@ def windowed_counts_with_watermark(spark: SparkSession, source_dir: str) -> Data
             "events",
         )
     )
-    out = f"{root}/counts"
-    q = (
-        counted.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    writer = counted.writeStream.format("parquet").option("path", f"{root}/counts").outputMode("append")
+    return start(writer, f"{root}/checkpoint", trigger)
+
+
+def windowed_counts_with_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct events per closed 15-minute window under a two-hour
+    watermark (see ``start_windowed_counts``)."""
+    root = run_folder(spark, "windowed_counts_with_watermark")
+    run_available(start_windowed_counts(spark, source_dir, root))
+    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, events bigint").parquet(
+        f"{root}/counts"
     )
-    run_available(q)
-    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, events bigint").parquet(out)
 
 
 def restaurant_hourly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
