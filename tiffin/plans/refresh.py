@@ -37,7 +37,7 @@ from tiffin.plans.reports import (
     orders_by_cooking_bin,
 )
 from tiffin.session import run_folder
-from tiffin.sources import catalog, files, tables
+from tiffin.sources import catalog, files, storage, tables
 from tiffin.spec import (
     ORDER_DETAIL_NEW,
     ORDER_SOURCE,
@@ -221,18 +221,6 @@ ARTIFACTS = ["order_detail", "restaurant_detail", "order_detail_new", "restauran
              "discount_report", "cooking_report"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
-
-
 def with_retry(step: Callable[[], object], retries: int = 1, delay_seconds: float = RETRY_DELAY_SECONDS):
     """Run a step; on failure wait and retry (once by default).  Gate
     failures are not retried: the data will not change by waiting."""
@@ -270,10 +258,10 @@ def refresh(
 
     def step(name: str, fn: Callable[[], object]) -> None:
         marker = f"{run}/_markers/{name}"
-        if _exists(spark, marker):
+        if storage.exists(spark, marker):
             return
         with_retry(fn, delay_seconds=retry_delay_seconds)
-        _mark(spark, marker)
+        storage.touch(spark, marker)
 
     landing = {"order_detail": f"{run}/landing/order_detail", "restaurant_detail": f"{run}/landing/restaurant_detail"}
     step("land", lambda: warehouse.land_sources(spark, source_dir, f"{run}/landing"))

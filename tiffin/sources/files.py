@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.operators.transforms import constant_column
+from tiffin.sources import storage
 from tiffin.spec import TableSpec
 
 # Marker for NULL in text landings, so that NULL and the empty string differ.
@@ -198,13 +199,6 @@ def parquet_partitioned_scan(spark: SparkSession, path: str, spec: TableSpec) ->
 
 
 # ------------------------------------------------------- single-file report
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, conf, p, p.getFileSystem(conf)
-
-
 def csv_report_export(df: DataFrame, path: str) -> str:
     """Publish a (small, aggregated) result as one CSV file with a header at
     ``path``, replacing the previous file atomically.
@@ -228,21 +222,14 @@ def csv_report_export(df: DataFrame, path: str) -> str:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(staging)
     )
-    jvm, conf, staging_path, fs = _jvm_fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    target = jvm.org.apache.hadoop.fs.Path(path)
+    parts = storage.list_files(spark, staging, "part-")
     if parts:
         source = parts[0]
     else:  # no rows and no part file: write the header ourselves
-        source = jvm.org.apache.hadoop.fs.Path(f"{staging}/header.csv")
-        out = fs.create(source, True)
-        out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
-        out.close()
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(source, target, opts)
-    fs.delete(staging_path, True)  # the staging folder was made above
+        source = f"{staging}/header.csv"
+        storage.write_text(spark, source, ",".join(df.columns) + "\n")
+    storage.rename_replacing(spark, source, path)
+    storage.delete_own(spark, staging)  # the staging folder was made above
     return path
 
 

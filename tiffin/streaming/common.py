@@ -7,21 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiffin.sources import storage
 from tiffin.spec import TableSpec
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def read_table_stream(spark: SparkSession, path: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table as a stream of its files, with the declared schema.
 
     ``path`` may be a folder of part files or a single file; new files that
     appear in the folder are picked up by later micro-batches."""
-    p, fs = _fs(spark, path)
+    p, fs = storage.hadoop_path(spark, path)
     reader = spark.readStream.schema(spec.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -71,15 +66,7 @@ class KeyedTable:
         return T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
 
     def _listing(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
-        p, fs = _fs(spark, f"{self.root}/{folder}")
-        if not fs.exists(p):
-            return []
-        done = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith(prefix) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                done.append(int(name[len(prefix):]))
-        return sorted(done)
+        return [int(n[len(prefix):]) for n in storage.committed_children(spark, f"{self.root}/{folder}", prefix)]
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         batch.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id:012d}")
