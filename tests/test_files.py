@@ -100,16 +100,53 @@ def test_legacy_decimal_encoding(spark, scratch):
     assert back.collect()[0]["dt"] == "latest"
 
 
-def test_source_extract_landing_records_parse_back(spark, sf0001):
-    import csv
+def _parse_record(text: str) -> list:
+    """RFC 4180 fields of one record; an unquoted empty field is NULL, a
+    quoted empty field is the empty string."""
+    fields, i, n = [], 0, len(text)
+    while True:
+        if i < n and text[i] == '"':
+            i += 1
+            value = []
+            while True:
+                j = text.index('"', i)
+                value.append(text[i:j])
+                if j + 1 < n and text[j + 1] == '"':
+                    value.append('"')
+                    i = j + 2
+                    continue
+                i = j + 1
+                break
+            fields.append("".join(value))
+        else:
+            j = text.find(",", i)
+            j = n if j < 0 else j
+            fields.append(text[i:j] if j > i else None)
+            i = j
+        if i >= n:
+            return fields
+        i += 1  # skip the comma
+        if i == n:
+            fields.append(None)
+            return fields
+
 
+def test_source_extract_landing_records_parse_back(spark, sf0001):
     from tiffin.plans.warehouse import source_extract_landing
     from tiffin.sources import tables
 
     landed = source_extract_landing(spark, sf0001).collect()
     for name, width in (("order_detail", 8), ("restaurant_detail", 6)):
         records = [r["record"] for r in landed if r["source_table"] == name]
-        parsed = [[None if v == files.NULL_MARKER else v for v in next(csv.reader([rec]))] for rec in records]
+        parsed = [_parse_record(rec) for rec in records]
         assert all(len(p) == width for p in parsed)
         source = files.as_text_fields(tables.read_source(spark, sf0001, name)).collect()
         assert sorted(map(tuple, parsed), key=str) == sorted(map(tuple, source), key=str)
+
+
+def test_landing_keeps_backslash_n_text(spark, scratch):
+    # Made-up values that older NULL markers would have swallowed.
+    df = spark.createDataFrame([("a", "\\N"), ("b", ""), ("c", None), ("d", "null")], "id string, v string")
+    files.text_landing(df, f"{scratch}/landing")
+    back = files.csv_headerless_scan(spark, f"{scratch}/landing", ["id", "v"]).collect()
+    assert sorted(map(tuple, back)) == [("a", "\\N"), ("b", ""), ("c", None), ("d", "null")]

@@ -14,69 +14,73 @@ from tiffin.operators.transforms import constant_column
 from tiffin.sources import storage
 from tiffin.spec import TableSpec
 
-# Marker for NULL in text landings, so that NULL and the empty string differ.
-NULL_MARKER = "\\N"
-
-# CSV options shared by writers and readers of text hand-offs: RFC 4180
-# quoting with doubled quotes, NULL marker, no whitespace trimming.
-TEXT_OPTIONS = {
+# One CSV convention for every text hand-off (RFC 4180): fields are quoted
+# where needed with doubled quotes, NULL is an unquoted empty field, the empty
+# string is a quoted empty field "", and no whitespace is trimmed.
+CSV_WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_MARKER,
+    "nullValue": "",
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-
-
-# ---------------------------------------------------------------- CSV loads
-# Read-side marker for a quoted empty field, so that "" (the empty string)
-# and an unquoted empty field (NULL) stay apart; mapped back to "" on read.
+# On read, a quoted empty field arrives as this control character and is
+# turned back into the empty string, while an unquoted empty field is NULL.
 _EMPTY_MARKER = "\u0001"
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": _EMPTY_MARKER}
 
 
-def csv_typed_load(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
-    """Read comma CSV with a header into typed columns.
-
-    Fields are quoted where needed; an unquoted empty field is NULL, a quoted
-    empty field ``""`` is the empty string.  With ``strict`` a value that does
-    not fit its type fails the job (FAILFAST); only actions that parse every
-    column see such values, so callers write or fully scan the result.
-    """
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", _EMPTY_MARKER)
-        .option("multiLine", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    return raw.select(
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(
         *[
             F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType)
             else F.col(f.name)
-            for f in schema.fields
+            for f in df.schema.fields
         ]
     )
 
 
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None, header: bool, strict: bool = True,
+    multiline: bool = True,
+) -> DataFrame:
+    """Read CSV files in the shared convention.
+
+    ``strict`` fails the job on a value that does not fit its type (only
+    actions that parse every column see such values).  ``multiline`` allows
+    line breaks inside quoted fields; each file is then read by one task, so
+    large inputs should arrive as many files."""
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
+    reader = reader.option("mode", "FAILFAST" if strict else "PERMISSIVE").option("multiLine", str(multiline).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", "false")
+    return _restore_empty(reader.csv(path))
+
+
+# ---------------------------------------------------------------- CSV loads
+def csv_typed_load(
+    spark: SparkSession, path: str, schema: T.StructType, strict: bool = True, multiline: bool = True
+) -> DataFrame:
+    """Read comma CSV with a header into typed columns.
+
+    Fields are quoted where needed; an unquoted empty field is NULL, a quoted
+    empty field ``""`` is the empty string.  With ``strict`` a value that does
+    not fit its type fails the job (FAILFAST)."""
+    return read_csv(spark, path, schema, header=True, strict=strict, multiline=multiline)
+
+
 def csv_source_write(df: DataFrame, path: str) -> None:
-    """Write a table as comma CSV with a header, NULL as an empty unquoted
-    field and the empty string quoted (the form ``csv_typed_load`` reads)."""
+    """Write a table as comma CSV with a header in the shared convention
+    (the form ``csv_typed_load`` reads)."""
     (
         df.write.mode("overwrite")
+        .options(**CSV_WRITE_OPTIONS)
         .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
@@ -93,41 +97,31 @@ def text_landing(df: DataFrame, path: str) -> None:
     """Replace a landing folder with headerless comma-separated text.
 
     Fields that need it are quoted, so every record parses back to exactly its
-    source row; NULL is written as a marker distinct from the empty string.
-    """
-    writer = as_text_fields(df).write.mode("overwrite").option("header", "false")
-    for k, v in TEXT_OPTIONS.items():
-        writer = writer.option(k, v)
-    writer.csv(path)
+    source row; NULL (an unquoted empty field) differs from the empty string
+    (a quoted empty field).  Each task writes its own file, so a large table
+    lands as many files and reads back in parallel."""
+    as_text_fields(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "false").csv(path)
 
 
 def csv_headerless_scan(spark: SparkSession, path: str, names: list[str], multiline: bool = True) -> DataFrame:
     """Read a landing folder (every file of it) as text columns named by
-    position, with no type inference.  ``multiline`` allows line breaks
-    inside quoted fields; each file is then read by one task."""
+    position, with no type inference."""
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    reader = spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST")
-    for k, v in TEXT_OPTIONS.items():
-        reader = reader.option(k, v)
-    return reader.option("multiLine", str(multiline).lower()).csv(path)
+    return read_csv(spark, path, schema, header=False, strict=True, multiline=multiline)
 
 
 def landed_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a landing folder as raw text, one row per record.
 
     Records are read with the CSV reader (so quoted line breaks stay inside
-    one record) and rendered back to one line of comma-separated text."""
-    raw = (
-        spark.read.option("header", "false")
-        .option("multiLine", "true")
-        .option("inferSchema", "false")
-        .options(**TEXT_OPTIONS)
-        .csv(path)
-    )
+    one record) and rendered back to one line of comma-separated text in the
+    shared convention."""
+    raw = read_csv(spark, path, None, header=False)
+    needs_quotes = '[,"\\r\\n]|^ | $'
     fields = [
-        F.when(F.col(c).isNull(), F.lit(NULL_MARKER)).otherwise(
+        F.when(F.col(c).isNull(), F.lit("")).otherwise(
             F.when(
-                F.col(c).rlike('[,"\\r\\n]') | (F.col(c) == "") | F.col(c).startswith(" ") | F.col(c).endswith(" "),
+                F.col(c).rlike(needs_quotes) | (F.col(c) == ""),
                 F.concat(F.lit('"'), F.regexp_replace(F.col(c), '"', '""'), F.lit('"')),
             ).otherwise(F.col(c))
         )
@@ -210,18 +204,7 @@ def csv_report_export(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     parent = path.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
-    (
-        df.coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(staging)
-    )
+    df.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(staging)
     parts = storage.list_files(spark, staging, "part-")
     if parts:
         source = parts[0]
