@@ -17,6 +17,7 @@ from tiffin.functions.columns import (
     fill_missing_zero,
     is_missing_number,
     normalised_status,
+    range_bin,
 )
 
 __all__ = [
@@ -31,6 +32,7 @@ __all__ = [
     "parse_int_text",
     "parse_timestamp_text",
     "parse_typed_text",
+    "range_bin",
     "to_coordinate",
     "to_float32",
 ]

@@ -22,19 +22,36 @@ def day_key(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "yyyyMMdd")
 
 
+def range_bin(
+    value: Column | str,
+    ranges: tuple[tuple[float, float, int], ...],
+    overflow_above: float | None = None,
+    overflow_label: int | None = None,
+) -> Column:
+    """Map a value to the label of the first closed range [low, high] that
+    holds it; values above ``overflow_above`` (and NaN, which sorts above
+    every number) get ``overflow_label``; anything else -- gaps between
+    ranges, values below the first range, NULL -- is NULL.  One flat CASE
+    expression, so it stays inside generated code."""
+    c = _col(value)
+    expr = None
+    for low, high, label in ranges:
+        cond = c.between(low, high)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    if overflow_above is not None:
+        cond = (c > overflow_above) | F.isnan(c)
+        expr = F.when(cond, F.lit(overflow_label)) if expr is None else expr.when(cond, F.lit(overflow_label))
+    return expr.cast("int")
+
+
 def cooking_bin(minutes: Column | str) -> Column:
-    """Range bin of a 32-bit cooking time, as one flat CASE expression.
+    """Range bin of a 32-bit cooking time.
 
     The comparison is made on the value as given: callers narrow the time to
-    32-bit float first, so 40.000001 becomes 40.0 and lands in bin 1.
+    32-bit float first, so 40.000001 becomes 40.0 and lands in bin 1, while
+    40.5 and 80.5 fall between the ranges and get no bin.
     """
-    c = _col(minutes)
-    expr = None
-    for low, high, label in COOKING_BIN_RANGES:
-        cond = c.between(low, high)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    overflow = (c > COOKING_BIN_OVERFLOW_ABOVE) | F.isnan(c)
-    return expr.when(overflow, F.lit(COOKING_BIN_OVERFLOW)).cast("int")
+    return range_bin(minutes, COOKING_BIN_RANGES, COOKING_BIN_OVERFLOW_ABOVE, COOKING_BIN_OVERFLOW)
 
 
 def is_missing_number(c: Column | str) -> Column:
