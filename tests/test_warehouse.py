@@ -157,3 +157,33 @@ def test_every_job_runs_on_empty_tables(spark, sf0001, scratch):
         except Exception as exc:  # collect every failing job, not just the first
             failures[name] = str(exc).splitlines()[0]
     assert failures == {}
+
+
+def test_steps_retry_once_and_gates_do_not(spark):
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) == 1:
+            raise OSError("storage hiccup")  # made up for the test
+        return "done"
+
+    assert refresh.with_retry(flaky, delay_seconds=0) == "done" and len(calls) == 2
+
+    def always_fails():
+        calls.append(1)
+        raise OSError("still down")  # made up for the test
+
+    calls.clear()
+    with pytest.raises(OSError):
+        refresh.with_retry(always_fails, delay_seconds=0)
+    assert len(calls) == 2
+
+    def gate():
+        calls.append(1)
+        raise refresh.QualityGateError("count gate", ["order_detail"])
+
+    calls.clear()
+    with pytest.raises(refresh.QualityGateError):
+        refresh.with_retry(gate, delay_seconds=0)
+    assert len(calls) == 1

@@ -9,17 +9,23 @@ in a zone with a nearest centre.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def _nearest(centres: list[tuple[float, float]], x: Column, y: Column) -> Column:
-    cands = [
-        F.struct(((x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2).alias("d"), F.lit(i).alias("z"))
-        for i, (cx, cy) in enumerate(centres)
-    ]
-    best = cands[0] if len(cands) == 1 else F.least(*cands)
-    return best.getField("z")
+    """Index of the nearest centre (ties to the lower index).
+
+    The centres enter the plan as one array constant (JSON text the optimizer
+    folds into a literal), so the generated code is the same in every
+    iteration and is compiled once, whatever the centre values are."""
+    cent = F.from_json(F.lit(json.dumps([[float(a), float(b)] for a, b in centres])), "array<array<double>>")
+    dists = F.transform(
+        cent, lambda c, i: F.struct(((x - c[0]) * (x - c[0]) + (y - c[1]) * (y - c[1])).alias("d"), i.alias("z"))
+    )
+    return F.array_min(dists).getField("z")
 
 
 def _initial_centres(points: DataFrame, x: str, y: str, k: int, seed: int) -> list[tuple[float, float]]:
