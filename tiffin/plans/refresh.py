@@ -280,7 +280,7 @@ def refresh(
         for r in gate:
             state[r["table_name"]] = ("failed" if not r["passed"] else "skipped", None)
         log.error("warehouse count gate failed for: %s", ", ".join(failed))
-        return spark.createDataFrame([(a, *reversed(state[a])) for a in ARTIFACTS], REFRESH_SCHEMA)
+        return spark.createDataFrame([(a, state[a][1], state[a][0]) for a in ARTIFACTS], REFRESH_SCHEMA)
 
     step("publish", lambda: publish_tables(spark, paths, database, f"{warehouse_root}/catalog"))
     counts = {r["table_name"]: r["actual"] for r in gate}
@@ -316,7 +316,11 @@ def main(argv: list[str] | None = None) -> None:
 
     args = argv if argv is not None else sys.argv[1:]
     spark = build_session()
-    refresh(spark, args[0], args[1], args[2] if len(args) > 2 else None).show(truncate=False)
+    rows = refresh(spark, args[0], args[1], args[2] if len(args) > 2 else None).collect()
+    for r in rows:
+        print(f"{r['artifact']:24s} {r['state']:10s} {r['row_count']}")
+    if any(r["state"] != "published" for r in rows):
+        raise SystemExit(1)  # let the scheduler see the failed run
 
 
 if __name__ == "__main__":
