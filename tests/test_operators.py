@@ -224,3 +224,25 @@ def test_with_previous_with_empty_partitions(spark):
     df = spark.createDataFrame(rows, "k string, t long, v string")
     got = {(r["k"], r["t"]): r["prev_v"] for r in with_previous(df, ["k"], ["t"], ["v"], num_partitions=50).collect()}
     assert got == {("a", 1): None, ("a", 5): "x1", ("a", 9): "x5", ("b", 2): None, ("b", 3): "y2", ("c", 1): None}
+
+
+def test_components_on_a_long_chain(spark):
+    from tiffin.operators.graph import bipartite_components
+
+    # Made-up graph: one chain u0-r0-u1-r1-...-r299 (diameter about 600) and
+    # three small separate groups.
+    rows = []
+    for i in range(300):
+        rows.append((f"u{i:04d}", f"r{i:04d}"))
+        rows.append((f"u{i + 1:04d}", f"r{i:04d}"))
+    rows += [("x1", "s9"), ("x2", "s9"), ("x2", "s5"), ("y1", "t1"), ("z1", "q7"), ("z1", "q3")]
+    edges = spark.createDataFrame(rows, "user_id string, restaurant_id string").repartition(6)
+    users, rests = bipartite_components(edges, "user_id", "restaurant_id")
+    got = {("u", r["user_id"]): r["component"] for r in users.collect()}
+    got.update({("r", r["restaurant_id"]): r["component"] for r in rests.collect()})
+    for i in range(301):
+        assert got[("u", f"u{i:04d}")] == "r0000"
+    assert got[("r", "r0299")] == "r0000"
+    assert got[("u", "x1")] == got[("r", "s9")] == "s5"
+    assert got[("u", "y1")] == "t1" and got[("u", "z1")] == got[("r", "q7")] == "q3"
+    assert len(got) == 301 + 300 + 2 + 2 + 1 + 1 + 1 + 2

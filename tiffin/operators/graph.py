@@ -16,39 +16,81 @@ from tiffin.session import shared_root
 CHECKPOINT_EVERY = 5
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
-    """Connected components of a bipartite graph given as (left, right) edges.
+def _both_ways(edges: DataFrame) -> DataFrame:
+    # ``edges`` hold each undirected edge once as (smaller, larger), so the
+    # two directions together repeat nothing.
+    return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _normalised(pairs: DataFrame) -> DataFrame:
+    """Undirected edges as (smaller, larger), without self loops or repeats."""
+    return pairs.where(F.col("a") != F.col("b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    ).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    # Every node hands its larger neighbours to the smallest node it sees.
+    d = _both_ways(edges)
+    m = d.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    return _normalised(d.join(m, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Every node links itself and its smaller neighbours to the smallest of them.
+    d = _both_ways(edges).where(F.col("b") < F.col("a"))
+    m = d.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    linked = d.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _normalised(linked.union(m.select("a", F.col("m").alias("b"))))
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph, each labelled by its
+    smallest node (byte order).  Returns (node, component) for every node on
+    an edge.
 
-    Each component is labelled by the smallest ``right`` node in it.  Labels
-    propagate by minimum across edges until no label changes; returns
-    (left node, component) and (right node, component) DataFrames.
+    Alternates the large-star and small-star steps of Kiveris et al. (2014)
+    until the edge set stops changing, at which point every component is a
+    star around its smallest node.  The number of rounds grows with the log
+    of the graph size, not with its diameter, so a long chain costs no more
+    rounds than a dense cluster.  Each step is a map-side-combined minimum
+    per node and a join; the edge set is checkpointed every round.
     """
     spark = edges.sparkSession
     shared_root(spark)
-    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    right_label = e.select(right).distinct().withColumn("label", F.col(right)).checkpoint(eager=True)
-    it = 0
+    e = _normalised(
+        edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(F.col(left).alias("a"), F.col(right).alias("b"))
+    ).checkpoint(eager=True)
+    size = e.count()
     while True:
-        it += 1
-        left_label = (
-            e.join(right_label, right).groupBy(left).agg(F.min("label").alias("label"))
-        )
-        new_right = (
-            e.join(left_label, left).groupBy(right).agg(F.min("label").alias("label"))
-        ).checkpoint(eager=True)
-        changed = (
-            new_right.alias("n")
-            .join(right_label.alias("o"), right)
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        right_label = new_right
-        if changed == 0:
+        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.exceptAll(e).limit(1).count() == 0
+        e, size = nxt, nxt_size
+        if same:
             break
-    left_final = e.join(right_label, right).groupBy(left).agg(F.min("label").alias("component"))
-    return left_final, right_label.withColumnRenamed("label", "component")
+    d = _both_ways(e)
+    return d.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("component"))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Connected components of a bipartite graph given as (left, right)
+    edges, each labelled by the smallest ``right`` node in it.
+
+    Node ids are prefixed so that right nodes sort before left nodes; the
+    smallest node of any component is then its smallest right node.  Returns
+    (left node, component) and (right node, component) DataFrames."""
+    tagged = edges.select(
+        F.concat(F.lit("1"), F.col(left)).alias("l"), F.concat(F.lit("0"), F.col(right)).alias("r")
+    )
+    comp = connected_components(tagged, "l", "r").select(
+        F.substring("node", 1, 1).alias("side"),
+        F.expr("substring(node, 2)").alias("node"),
+        F.expr("substring(component, 2)").alias("component"),
+    )
+    lefts = comp.where(F.col("side") == "1").select(F.col("node").alias(left), "component")
+    rights = comp.where(F.col("side") == "0").select(F.col("node").alias(right), "component")
+    return lefts, rights
 
 
 def pagerank(
