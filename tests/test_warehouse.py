@@ -187,3 +187,43 @@ def test_steps_retry_once_and_gates_do_not(spark):
     with pytest.raises(refresh.QualityGateError):
         refresh.with_retry(gate, delay_seconds=0)
     assert len(calls) == 1
+
+
+def test_catalog_publish_job_matches_the_tables(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    rows = {r["table_name"]: r for r in refresh.warehouse_catalog_publish(spark, sf0001).collect()}
+    o = pq.read_table(f"{sf0001}/order_detail.parquet").to_pylist()
+    n_rest = pq.read_metadata(f"{sf0001}/restaurant_detail.parquet").num_rows
+    days = {r["order_created_timestamp"].strftime("%Y%m%d") if r["order_created_timestamp"] else None for r in o}
+    null_discount = sum(1 for r in o if r["discount"] is None)  # NaN is not NULL
+    expected = {
+        "order_detail": (len(o), 9, len(days), null_discount, None),
+        "order_detail_new": (len(o), 10, len(days), null_discount, 0),
+        "restaurant_detail": (n_rest, 7, 1, None, None),
+        "restaurant_detail_new": (n_rest, 8, 1, None, None),
+    }
+    got = {name: (r["row_count"], r["column_count"], r["partition_count"], r["null_discount"],
+                  r["null_discount_no_null"]) for name, r in rows.items()}
+    assert got == expected
+
+
+def test_approx_quantiles_rank_error_on_orders(spark, sf001):
+    import math
+
+    import pandas as pd
+
+    o = pd.read_parquet(f"{sf001}/order_detail.parquet", columns=["price", "restaurant_id"])
+    r = pd.read_parquet(f"{sf001}/restaurant_detail.parquet", columns=["id", "category"]).drop_duplicates("id")
+    m = o.merge(r, left_on="restaurant_id", right_on="id").dropna(subset=["price"])
+    from tiffin.plans import analytics
+
+    got = {row["category"]: row for row in analytics.approx_price_quantiles_by_category(spark, sf001).collect()}
+    for cat, part in m.groupby("category", dropna=False):
+        key = None if isinstance(cat, float) else cat
+        prices = sorted(int(p) for p in part.price)
+        n = len(prices)
+        assert got[key]["price_count"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            pos = [i + 1 for i, v in enumerate(prices) if v == got[key][col]]
+            assert pos and min(abs(i - math.ceil(q * n)) for i in pos) <= 0.01 * n
