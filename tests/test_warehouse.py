@@ -73,6 +73,15 @@ def test_refresh_rerun_gate_and_restart(spark, sf0001, scratch):
     root = f"{scratch}/wh"
     first = {r["artifact"]: (r["row_count"], r["state"]) for r in refresh.refresh(spark, sf0001, root, "r1").collect()}
     assert {s for _, s in first.values()} == {"published"}
+    # decimals of both restaurant tables use the legacy fixed-length encoding
+    import glob
+
+    import pyarrow.parquet as pq
+
+    for table in ("restaurant_detail", "restaurant_detail_new"):
+        part = glob.glob(f"{_local(root)}/runs/r1/warehouse/{table}/dt=latest/*.parquet")[0]
+        schema = pq.ParquetFile(part).schema
+        assert schema.column(schema.names.index("latitude")).physical_type == "FIXED_LEN_BYTE_ARRAY"
     report = _local(f"{root}/reports/discount.csv")
     with open(report) as fh:
         published = fh.read()

@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -263,15 +264,26 @@ def refresh(
         with_retry(fn, delay_seconds=retry_delay_seconds)
         storage.touch(spark, marker)
 
-    landing = {"order_detail": f"{run}/landing/order_detail", "restaurant_detail": f"{run}/landing/restaurant_detail"}
-    step("land", lambda: warehouse.land_sources(spark, source_dir, f"{run}/landing"))
-    step("order_detail", lambda: warehouse.build_order_detail(spark, landing["order_detail"], paths["order_detail"]))
-    step("restaurant_detail",
-         lambda: warehouse.build_restaurant_detail(spark, landing["restaurant_detail"], paths["restaurant_detail"]))
-    step("order_detail_new",
-         lambda: warehouse.build_order_detail_new(spark, paths["order_detail"], paths["order_detail_new"]))
-    step("restaurant_detail_new",
-         lambda: warehouse.build_restaurant_detail_new(spark, paths["restaurant_detail"], paths["restaurant_detail_new"]))
+    def order_branch() -> None:
+        step("land_order_detail", lambda: warehouse.land_source(spark, source_dir, "order_detail", f"{run}/landing"))
+        step("order_detail", lambda: warehouse.build_order_detail(
+            spark, f"{run}/landing/order_detail", paths["order_detail"], legacy=None))
+        step("order_detail_new", lambda: warehouse.build_order_detail_new(
+            spark, paths["order_detail"], paths["order_detail_new"], legacy=None))
+
+    def restaurant_branch() -> None:
+        step("land_restaurant_detail",
+             lambda: warehouse.land_source(spark, source_dir, "restaurant_detail", f"{run}/landing"))
+        step("restaurant_detail", lambda: warehouse.build_restaurant_detail(
+            spark, f"{run}/landing/restaurant_detail", paths["restaurant_detail"], legacy=None))
+        step("restaurant_detail_new", lambda: warehouse.build_restaurant_detail_new(
+            spark, paths["restaurant_detail"], paths["restaurant_detail_new"], legacy=None))
+
+    # The two branches are independent, so their Spark jobs run side by side;
+    # the legacy decimal encoding is switched on once around both.
+    with files.legacy_parquet_format(spark, True), ThreadPoolExecutor(max_workers=2) as pool:
+        for branch in [pool.submit(order_branch), pool.submit(restaurant_branch)]:
+            branch.result()
 
     want = expected or default_expectations(spark, source_dir)
     gate = count_gate_results(spark, paths, want).collect()

@@ -91,35 +91,38 @@ def restaurant_detail_new_frame(spark: SparkSession, source_dir: str) -> DataFra
 
 
 # ------------------------------------------------------- build steps (I/O)
+def land_source(spark: SparkSession, source_dir: str, name: str, landing_root: str) -> str:
+    """Extract one source table whole into its own landing folder."""
+    spec = {ORDER_SOURCE.name: ORDER_SOURCE, RESTAURANT_SOURCE.name: RESTAURANT_SOURCE}[name]
+    path = f"{landing_root}/{name}"
+    files.text_landing(tables.read_source(spark, source_dir, name).select(*spec.columns), path)
+    return path
+
+
 def land_sources(spark: SparkSession, source_dir: str, landing_root: str) -> dict[str, str]:
     """Extract both source tables whole into their own landing folders."""
-    paths = {}
-    for spec in (ORDER_SOURCE, RESTAURANT_SOURCE):
-        path = f"{landing_root}/{spec.name}"
-        files.text_landing(tables.read_source(spark, source_dir, spec.name).select(*spec.columns), path)
-        paths[spec.name] = path
-    return paths
+    return {name: land_source(spark, source_dir, name, landing_root) for name in (ORDER_SOURCE.name, RESTAURANT_SOURCE.name)}
 
 
-def build_order_detail(spark: SparkSession, landing: str, out: str, legacy: bool = True) -> DataFrame:
+def build_order_detail(spark: SparkSession, landing: str, out: str, legacy: bool | None = True) -> DataFrame:
     raw = files.csv_headerless_scan(spark, landing, ORDER_SOURCE.columns)
     files.parquet_daily_write(typed_orders(raw), out, "dt", legacy=legacy)
     return files.parquet_partitioned_scan(spark, out, ORDER_DETAIL)
 
 
-def build_restaurant_detail(spark: SparkSession, landing: str, out: str, legacy: bool = True) -> DataFrame:
+def build_restaurant_detail(spark: SparkSession, landing: str, out: str, legacy: bool | None = True) -> DataFrame:
     raw = files.csv_headerless_scan(spark, landing, RESTAURANT_SOURCE.columns)
     files.parquet_snapshot_write(typed_restaurants(raw).drop("dt"), out, SNAPSHOT_LABEL, legacy=legacy)
     return files.parquet_partitioned_scan(spark, out, RESTAURANT_DETAIL)
 
 
-def build_order_detail_new(spark: SparkSession, order_detail_path: str, out: str, legacy: bool = True) -> DataFrame:
+def build_order_detail_new(spark: SparkSession, order_detail_path: str, out: str, legacy: bool | None = True) -> DataFrame:
     orders = files.parquet_partitioned_scan(spark, order_detail_path, ORDER_DETAIL)
     files.parquet_daily_write(with_discount_no_null(orders), out, "dt", legacy=legacy)
     return files.parquet_partitioned_scan(spark, out, ORDER_DETAIL_NEW)
 
 
-def build_restaurant_detail_new(spark: SparkSession, restaurant_detail_path: str, out: str, legacy: bool = True) -> DataFrame:
+def build_restaurant_detail_new(spark: SparkSession, restaurant_detail_path: str, out: str, legacy: bool | None = True) -> DataFrame:
     rest = files.parquet_partitioned_scan(spark, restaurant_detail_path, RESTAURANT_DETAIL)
     files.parquet_snapshot_write(with_cooking_bin(rest).drop("dt"), out, SNAPSHOT_LABEL, legacy=legacy)
     return files.parquet_partitioned_scan(spark, out, RESTAURANT_DETAIL_NEW)

@@ -132,10 +132,15 @@ def landed_records(spark: SparkSession, path: str) -> DataFrame:
 
 # --------------------------------------------------------- Parquet tables
 @contextmanager
-def legacy_parquet_format(spark: SparkSession, enabled: bool = True):
+def legacy_parquet_format(spark: SparkSession, enabled: bool | None = True):
     """Temporarily write decimals in the legacy fixed-length form older Hive
     readers expect.  The switch is a session setting (a writer option is
-    ignored), so it is set around the write and restored afterwards."""
+    ignored), so it is set around the write and restored afterwards.
+    ``None`` leaves the session setting as it is -- for writes that run
+    concurrently inside one outer setting."""
+    if enabled is None:
+        yield
+        return
     key = "spark.sql.parquet.writeLegacyFormat"
     previous = spark.conf.get(key, "false")
     spark.conf.set(key, "true" if enabled else "false")
@@ -145,7 +150,7 @@ def legacy_parquet_format(spark: SparkSession, enabled: bool = True):
         spark.conf.set(key, previous)
 
 
-def parquet_daily_write(df: DataFrame, path: str, partition_col: str = "dt", legacy: bool = False) -> None:
+def parquet_daily_write(df: DataFrame, path: str, partition_col: str = "dt", legacy: bool | None = False) -> None:
     """Replace a table with one folder per day.
 
     The overwrite is static: days absent from the new data disappear.  Rows
@@ -164,7 +169,7 @@ def parquet_daily_write(df: DataFrame, path: str, partition_col: str = "dt", leg
         )
 
 
-def parquet_days_replace(df: DataFrame, path: str, partition_col: str = "dt", legacy: bool = False) -> None:
+def parquet_days_replace(df: DataFrame, path: str, partition_col: str = "dt", legacy: bool | None = False) -> None:
     """Replace only the day folders present in ``df``; other days keep their
     files untouched (dynamic partition overwrite)."""
     spark = df.sparkSession
@@ -178,7 +183,7 @@ def parquet_days_replace(df: DataFrame, path: str, partition_col: str = "dt", le
         )
 
 
-def parquet_snapshot_write(df: DataFrame, path: str, label: str = "latest", legacy: bool = True) -> None:
+def parquet_snapshot_write(df: DataFrame, path: str, label: str = "latest", legacy: bool | None = True) -> None:
     """Replace a dimension snapshot held in the single partition ``dt=label``."""
     spark = df.sparkSession
     out = constant_column(df, "dt", label).hint("rebalance")
