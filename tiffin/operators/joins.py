@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_by_key(dim: DataFrame, key: str) -> DataFrame:
-    """One row per key of a dimension whose rows sharing a key are copies."""
-    return dim.dropDuplicates([key])
+def distinct_by_key(dim: DataFrame, key: str, rows_equal_per_key: bool = True) -> DataFrame:
+    """One row per key of a dimension.
+
+    When rows sharing a key are copies (the restaurant table promises this),
+    a plain ``distinct`` over the selected columns gives one row per key; it
+    runs as a hash aggregate with a map-side combine and shuffles only those
+    columns.  Otherwise the first row per key is kept, a sort-based
+    aggregate."""
+    return dim.distinct() if rows_equal_per_key else dim.dropDuplicates([key])
 
 
 def fact_dimension_join(
