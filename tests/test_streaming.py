@@ -82,3 +82,36 @@ def test_watermark_counts_are_bounded(spark, sf0001):
                       F.unix_timestamp(F.col("window_start").cast("timestamp"))) != 900).count() == 0
     distinct_events = spark.read.parquet(f"{sf0001}/order_status_events.parquet").select("event_id").distinct().count()
     assert got.agg(F.sum("events")).collect()[0][0] <= distinct_events
+
+
+def test_watermark_drops_late_events(spark, scratch):
+    import datetime as dt
+    import time
+
+    from tiffin.spec import STATUS_EVENTS
+
+    def ev(i, hh, mm):
+        t = dt.datetime(2021, 1, 5, hh, mm)
+        return (i, f"o{i}", "PLACED", t, t, None, "R1")
+
+    # Made-up events, arriving in four files (one micro-batch each).  A batch
+    # drops events older than the watermark the previous batch reached, and
+    # closes windows that end before its own watermark.
+    arrivals = [
+        [ev(1, 10, 0), ev(2, 10, 5), ev(3, 10, 20)],
+        [ev(4, 13, 0)],  # the next batch's watermark is 11:00
+        [ev(6, 12, 50), ev(1, 10, 0)],  # on time, and a redelivery; 10:00 and 10:15 windows close
+        [ev(5, 10, 10)],  # older than the 11:00 watermark: dropped
+    ]
+    src = f"{scratch}/src/order_status_events.parquet"
+    for rows in arrivals:
+        spark.createDataFrame(rows, STATUS_EVENTS.schema).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)  # distinct file times keep the arrival order
+    root = f"{scratch}/job"
+    events.run_available(events.start_windowed_counts(spark, f"{scratch}/src", root, max_files_per_trigger=1))
+    got = sorted((r["window_start"], r["events"]) for r in
+                 spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, events bigint")
+                 .parquet(f"{root}/counts").collect())
+    # Only windows that closed before the 11:00 watermark are emitted; the
+    # redelivery counts once and the 10:10 straggler is dropped.
+    assert got == [(dt.datetime(2021, 1, 5, 10, 0), 2), (dt.datetime(2021, 1, 5, 10, 15), 1)]

@@ -170,10 +170,11 @@ def start_windowed_counts(spark: SparkSession, source_dir: str, root: str, trigg
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start counting distinct events per 15-minute window with bounded state.
 
-    The event-time watermark trails the latest event by two hours; windows
-    are appended to ``root/counts`` once they close, and events later than
-    the watermark are dropped.  De-duplication and window state are released
-    as the watermark passes."""
+    The event-time watermark trails the latest event seen by two hours.  A
+    window is appended to ``root/counts`` once the watermark passes its end;
+    a micro-batch drops events older than the watermark the previous batch
+    reached (their windows are closed).  De-duplication and window state are
+    released as the watermark passes, so state stays bounded."""
     counted = (
         event_stream(spark, source_dir, max_files_per_trigger)
         .withColumn("event_instant", ntz_to_instant("event_time"))
