@@ -236,3 +236,11 @@ def test_approx_quantiles_rank_error_on_orders(spark, sf001):
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             pos = [i + 1 for i, v in enumerate(prices) if v == got[key][col]]
             assert pos and min(abs(i - math.ceil(q * n)) for i in pos) <= 0.01 * n
+
+
+def test_refresh_records_gate_results(spark, sf0001, scratch):
+    bad = {"order_detail": 1, "order_detail_new": 1, "restaurant_detail": 1, "restaurant_detail_new": 1}
+    refresh.refresh(spark, sf0001, f"{scratch}/wh", "r1", expected=bad).collect()
+    recorded = spark.read.parquet(f"{scratch}/wh/runs/r1/checks/count_gate").collect()
+    assert sorted(r["table_name"] for r in recorded) == sorted(bad)
+    assert not any(r["passed"] for r in recorded)

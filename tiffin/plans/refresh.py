@@ -106,7 +106,7 @@ def load_source_tables(
         file_rows, loaded, dup, ok = load_keyed_table(spark, path, specs[name], f"{target_root}/{name}")
         want = (expected or {}).get(name, file_rows)
         rows.append((name, file_rows, loaded, dup, bool(ok and loaded == want)))
-    return spark.createDataFrame(rows, LOAD_RESULT_SCHEMA)
+    return record_checks(spark.createDataFrame(rows, LOAD_RESULT_SCHEMA), f"{target_root}/load_checks")
 
 
 def source_load_gate(results: DataFrame) -> None:
@@ -122,6 +122,13 @@ def count_gate_results(spark: SparkSession, paths: dict[str, str], expected: dic
     ).select("table_name", "expected", "actual", "passed")
 
 
+def record_checks(results: DataFrame, path: str) -> DataFrame:
+    """Write check results to ``path`` (Parquet) and return them read back,
+    so every outcome is kept with the run before anything is raised."""
+    results.write.mode("overwrite").parquet(path)
+    return results.sparkSession.read.parquet(path)
+
+
 def default_expectations(spark: SparkSession, source_dir: str) -> dict[str, int]:
     """Expected rows per warehouse table: its source table's row count."""
     n_orders = tables.orders(spark, source_dir).count()
@@ -144,8 +151,10 @@ def build_all(spark: SparkSession, source_dir: str, run: str) -> dict[str, str]:
 def warehouse_count_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the four tables and check their row counts against the source
     tables' counts; raises naming every failing table."""
-    paths = build_all(spark, source_dir, run_folder(spark, "warehouse_count_gate"))
-    results = count_gate_results(spark, paths, default_expectations(spark, source_dir)).cache()
+    run = run_folder(spark, "warehouse_count_gate")
+    paths = build_all(spark, source_dir, run)
+    results = record_checks(count_gate_results(spark, paths, default_expectations(spark, source_dir)),
+                            f"{run}/checks/count_gate")
     raise_on_failures(results, "warehouse count gate", "table_name")
     return results
 
@@ -286,7 +295,7 @@ def refresh(
             branch.result()
 
     want = expected or default_expectations(spark, source_dir)
-    gate = count_gate_results(spark, paths, want).collect()
+    gate = record_checks(count_gate_results(spark, paths, want), f"{run}/checks/count_gate").collect()
     failed = [r["table_name"] for r in gate if not r["passed"]]
     if failed:
         for r in gate:
