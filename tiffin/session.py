@@ -19,14 +19,17 @@ RECOMMENDED_CONF = {
 }
 
 
-# Sizing for a large cluster.  Many shuffle partitions, coalesced at run time
-# to about 128 MB each, keep every task within executor memory at any scale;
-# 256 MB input splits keep the task count of a full scan moderate; a skewed
-# partition is split once it is five times the median; aggregation and
-# de-duplication state of the streams lives in RocksDB on local disk (and in
-# checkpoints) rather than in executor memory.
+# Sizing for a large cluster.  Batch shuffles start from 100,000 partitions,
+# about 1 GB each for a full 100 TB shuffle, and adaptive execution merges
+# them to about 128 MB each for the (far more common) shuffles after a
+# map-side combine.  Streams keep 4,000 state partitions, fixed when a
+# stream first starts.  256 MB input splits keep the task count of a full
+# scan moderate; a skewed partition is split once it is five times the
+# median; aggregation and de-duplication state of the streams lives in
+# RocksDB on local disk (and in checkpoints) rather than in executor memory.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "100000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
     "spark.sql.files.maxPartitionBytes": "256m",
