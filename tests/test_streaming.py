@@ -115,3 +115,22 @@ def test_watermark_drops_late_events(spark, scratch):
     # Only windows that closed before the 11:00 watermark are emitted; the
     # redelivery counts once and the 10:10 straggler is dropped.
     assert got == [(dt.datetime(2021, 1, 5, 10, 0), 2), (dt.datetime(2021, 1, 5, 10, 15), 1)]
+
+
+def test_chained_streams_restart(spark, sf0001, scratch):
+    src = f"{scratch}/src/order_status_events.parquet"
+    ev = spark.read.schema(STATUS_EVENTS.schema).parquet(f"{sf0001}/order_status_events.parquet")
+    chunks = _split_into_files(spark, ev, 2, "ingest_time")
+    root = f"{scratch}/job"
+
+    def run():
+        agg = events.order_state_aggregate(events.distinct_event_table_stream(spark, f"{scratch}/src", root))
+        return events._upsert_job(spark, agg, ["order_id"], root)
+
+    _write_chunk(spark, chunks[0], STATUS_EVENTS.schema, src)
+    run()
+    _write_chunk(spark, chunks[1], STATUS_EVENTS.schema, src)
+    got = run().read(spark)
+    expected = events.order_state_aggregate(ev.dropDuplicates(["event_id"]))
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0

@@ -90,6 +90,17 @@ def land_distinct_events(spark: SparkSession, source_dir: str, root: str) -> str
     return f"{root}/events"
 
 
+def distinct_event_table_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Distinct events as a stream read from the de-duplicated event table.
+
+    One de-duplication stream lands each event once into ``root/distinct``;
+    downstream streams read that table (only its committed files), so they
+    keep no de-duplication state of their own -- one copy of the event-id
+    state serves every downstream job."""
+    landed = land_distinct_events(spark, source_dir, f"{root}/distinct")
+    return read_table_stream(spark, landed, STATUS_EVENTS)
+
+
 def status_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each status event once, all seven columns unchanged."""
     out = land_distinct_events(spark, source_dir, run_folder(spark, "status_event_dedup"))
@@ -119,7 +130,7 @@ def order_state_aggregate(events: DataFrame) -> DataFrame:
 def order_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order with its current status, upserted from the stream."""
     root = run_folder(spark, "order_status_upsert")
-    agg = order_state_aggregate(distinct_events(event_stream(spark, source_dir)))
+    agg = order_state_aggregate(distinct_event_table_stream(spark, source_dir, root))
     table = _upsert_job(spark, agg, ["order_id"], root)
     return _final(spark, table, "order_id string, status string, status_time timestamp_ntz, event_count bigint, "
                                 "driver_id string, restaurant_id string")
@@ -158,7 +169,7 @@ def status_counts_by_window(spark: SparkSession, source_dir: str) -> DataFrame:
     stays open and is updated in place)."""
     root = run_folder(spark, "status_counts_by_window")
     agg = (
-        distinct_events(event_stream(spark, source_dir))
+        distinct_event_table_stream(spark, source_dir, root)
         .groupBy(F.window("event_time", WINDOW).start.alias("window_start"), "status")
         .agg(F.count(F.lit(1)).cast("bigint").alias("events"))
     )
@@ -207,7 +218,7 @@ def restaurant_hourly_activity(spark: SparkSession, source_dir: str) -> DataFram
     root = run_folder(spark, "restaurant_hourly_activity")
     st = F.col("status")
     agg = (
-        distinct_events(event_stream(spark, source_dir))
+        distinct_event_table_stream(spark, source_dir, root)
         .where(F.col("restaurant_id").isNotNull())
         .groupBy("restaurant_id", hour_start("event_time").alias("hour_start"))
         .agg(
@@ -229,7 +240,7 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "late_event_report")
     delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingest_time")) / 1e6
     agg = (
-        distinct_events(event_stream(spark, source_dir))
+        distinct_event_table_stream(spark, source_dir, root)
         .withColumn("__delay", delay)
         .groupBy(day_key("event_time").alias("dt"))
         .agg(
