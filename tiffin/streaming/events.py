@@ -1,9 +1,11 @@
 """Jobs over the order status event stream.
 
 The stream is read in arrival order from the events table.  Redelivered
-events (same event_id, identical rows) are dropped with a stateful
-de-duplication on event_id, so every later count is a count of distinct
-events.  Per-key results are stateful streaming aggregations in update mode,
+events (same event_id, identical rows) are dropped by one stateful
+de-duplication stream on event_id that lands each event once; the jobs
+that count events read that landed table as their stream, so every count
+is a count of distinct events and the event-id state exists only once.
+Per-key results are stateful streaming aggregations in update mode,
 merged batch by batch into a keyed table (``KeyedTable``); because
 aggregation state is keyed by the result key and combines with max/min/count,
 arrival order never changes a result and a late event only changes the row it
@@ -37,6 +39,7 @@ LATE_SECONDS = 3600
 
 
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw status events as a stream, in arrival order."""
     return read_table_stream(spark, tables.source_path(source_dir, "order_status_events"), STATUS_EVENTS,
                              max_files_per_trigger)
 
