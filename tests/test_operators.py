@@ -246,3 +246,15 @@ def test_components_on_a_long_chain(spark):
     assert got[("u", "x1")] == got[("r", "s9")] == "s5"
     assert got[("u", "y1")] == "t1" and got[("u", "z1")] == got[("r", "q7")] == "q3"
     assert len(got) == 301 + 300 + 2 + 2 + 1 + 1 + 1 + 2
+
+
+def test_key_violations_report_null_and_repeated_keys(spark):
+    from tiffin.operators.quality import key_violations
+
+    # Made-up rows: a NULL key twice, a key repeated as two copies, a key with
+    # two versions (NaN equal to NaN), and a clean key.
+    nan = float("nan")
+    rows = [(None, 1.0), (None, 2.0), ("k1", 5.0), ("k1", 5.0), ("k2", nan), ("k2", nan), ("k2", 3.0), ("k3", 1.0)]
+    df = spark.createDataFrame(rows, "id string, v double")
+    got = {(r["id"], r["row_count"], r["distinct_rows"]) for r in key_violations(df, ["id"]).collect()}
+    assert got == {(None, 2, 2), ("k1", 2, 1), ("k2", 3, 2)}
