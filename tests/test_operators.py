@@ -258,3 +258,25 @@ def test_key_violations_report_null_and_repeated_keys(spark):
     df = spark.createDataFrame(rows, "id string, v double")
     got = {(r["id"], r["row_count"], r["distinct_rows"]) for r in key_violations(df, ["id"]).collect()}
     assert got == {(None, 2, 2), ("k1", 2, 1), ("k2", 3, 2)}
+
+
+@pytest.mark.parametrize("parts", [13, 40])
+def test_with_previous_strictly_before_under_ties(spark, parts):
+    rng = random.Random(17)
+    # Made-up rows: a hot key with long runs of equal times (one run of 500
+    # rows fills whole partitions), plus scattered keys.
+    rows = [("hot", t // 7, f"id{t}") for t in range(2000)]
+    rows += [("hot", 400, f"tie{i}") for i in range(500)]
+    rows += [(f"k{rng.randint(0, 30)}", rng.randint(0, 50), f"r{j}") for j in range(600)]
+    df = spark.createDataFrame(rows, "k string, t long, id string").dropDuplicates(["k", "t", "id"])
+    got = with_previous(df, ["k"], ["t", "id"], ["t"], num_partitions=parts, strictly_before="t").toPandas()
+    pdf = df.toPandas()
+    expected = {}
+    for k, part in pdf.groupby("k"):
+        times = sorted(set(part.t))
+        prev = {t: (times[i - 1] if i else None) for i, t in enumerate(times)}
+        for t, i in zip(part.t, part.id):
+            expected[(k, t, i)] = prev[t]
+    got_map = {(k, t, i): (None if p is None or p != p else int(p)) for k, t, i, p in
+               got[["k", "t", "id", "prev_t"]].itertuples(index=False)}
+    assert got_map == expected

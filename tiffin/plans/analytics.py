@@ -272,8 +272,10 @@ def user_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each distinct (user, order, time): minutes since the user's latest
     strictly earlier order time.
 
-    The previous distinct time per user comes from ``with_previous``, which
-    stays balanced when one customer holds a large share of the orders."""
+    One ordered scan per customer over the distinct triples, in (time, id)
+    order, where orders at the same instant share their predecessor.  The
+    scan is range-partitioned, so it stays balanced when one customer holds a
+    large share of the orders."""
     ts = F.col("order_created_timestamp")
     triples = (
         tables.orders(spark, source_dir)
@@ -281,17 +283,15 @@ def user_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("user_id", "id", "order_created_timestamp")
         .distinct()
     )
-    times = triples.select("user_id", "order_created_timestamp").distinct()
-    prev = with_previous(times, ["user_id"], ["order_created_timestamp"], ["order_created_timestamp"])
-    gaps = prev.select(
+    prev = with_previous(triples, ["user_id"], ["order_created_timestamp", "id"], ["order_created_timestamp"],
+                         strictly_before="order_created_timestamp")
+    return prev.select(
         "user_id",
+        "id",
         "order_created_timestamp",
         (F.timestamp_diff("MICROSECOND", "prev_order_created_timestamp", "order_created_timestamp") / 60e6)
         .alias("minutes_since_previous"),
     )
-    return triples.join(gaps, ["user_id", "order_created_timestamp"]).select(
-        "user_id", "id", "order_created_timestamp", "minutes_since_previous"
-    )
 
 
 def daily_gap_check(spark: SparkSession, source_dir: str) -> DataFrame:
