@@ -106,7 +106,7 @@ def load_source_tables(
         file_rows, loaded, dup, ok = load_keyed_table(spark, path, specs[name], f"{target_root}/{name}")
         want = (expected or {}).get(name, file_rows)
         rows.append((name, file_rows, loaded, dup, bool(ok and loaded == want)))
-    return record_checks(spark.createDataFrame(rows, LOAD_RESULT_SCHEMA), f"{target_root}/load_checks")
+    return record_results(spark.createDataFrame(rows, LOAD_RESULT_SCHEMA), f"{target_root}/load_results")
 
 
 def source_load_gate(results: DataFrame) -> None:
@@ -122,7 +122,7 @@ def count_gate_results(spark: SparkSession, paths: dict[str, str], expected: dic
     ).select("table_name", "expected", "actual", "passed")
 
 
-def record_checks(results: DataFrame, path: str) -> DataFrame:
+def record_results(results: DataFrame, path: str) -> DataFrame:
     """Write check results to ``path`` (Parquet) and return them read back,
     so every outcome is kept with the run before anything is raised."""
     results.write.mode("overwrite").parquet(path)
@@ -153,7 +153,7 @@ def warehouse_count_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     tables' counts; raises naming every failing table."""
     run = run_folder(spark, "warehouse_count_gate")
     paths = build_all(spark, source_dir, run)
-    results = record_checks(count_gate_results(spark, paths, default_expectations(spark, source_dir)),
+    results = record_results(count_gate_results(spark, paths, default_expectations(spark, source_dir)),
                             f"{run}/checks/count_gate")
     raise_on_failures(results, "warehouse count gate", "table_name")
     return results
@@ -295,7 +295,7 @@ def refresh(
             branch.result()
 
     want = expected or default_expectations(spark, source_dir)
-    gate = record_checks(count_gate_results(spark, paths, want), f"{run}/checks/count_gate").collect()
+    gate = record_results(count_gate_results(spark, paths, want), f"{run}/checks/count_gate").collect()
     failed = [r["table_name"] for r in gate if not r["passed"]]
     if failed:
         for r in gate:
