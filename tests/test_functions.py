@@ -144,3 +144,14 @@ def test_positional_names_and_constant(spark):
         rename_positional(df, ["id", "x", "extra"])
     assert [r["dt"] for r in constant_column(named, "dt", "latest").collect()] == ["latest", "latest"]
     assert [r["id"] for r in filter_is_null(named, "x").collect()] == ["a"]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
+    from tiffin.__main__ import main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == 68 and any(line.startswith("discount_by_category_report") for line in listed)
+    out = f"{scratch}/status_by_day"
+    main(["status_by_day", sf0001, "--out", out])
+    assert spark.read.parquet(out).columns == ["dt", "status", "order_rows"]
