@@ -16,7 +16,7 @@ Only suffixes that can have a partner are sorted here:
     which positions have a partner.
 
 An anchor that very many different runs share is not gathered in one task: its
-strings are counted by digest, position by position.
+strings are compared by counting digests of ever smaller slices.
 """
 
 from __future__ import annotations
@@ -198,6 +198,42 @@ def _spans(found: np.ndarray, row: np.ndarray, anchor: np.ndarray) -> pd.DataFra
     return pd.DataFrame({"row": row[at], "first": anchor[at] - stop + 1, "last": anchor[at] - start})
 
 
+def _crowded_spans(edges: DataFrame) -> DataFrame:
+    """Spans with a partner among runs whose anchor very many share.
+
+    Runs are cut into slices at fixed distances from the anchor.  A slice whose bytes
+    occur again is a repeat; one whose strings' common middle is its own is done;
+    only the others are cut further, down to single positions.  All of this is
+    counting by digest, so no task gathers the runs of an anchor."""
+
+    def slices(width: int):
+        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                out = []
+                for e in batch.itertuples():
+                    for near in range(e.low // width * width, e.high + 1, width):
+                        low, high = max(e.low, near), min(e.high, near + width - 1)
+                        at = REACH - 1
+                        middle = e.both[at - near : at - near - width + 1 + LENGTH]
+                        out.append((e.row, e.anchor, low, high, e.single, e.both, _digest(middle), _digest(e.both[at - high : at - low + LENGTH])))
+                yield pd.DataFrame(out, columns=["row", "anchor", "low", "high", "single", "both", "middle", "whole"])
+
+        return cut
+
+    run = "row long, anchor long, low int, high int, single boolean, both binary"
+    parts = edges.select("row", "anchor", "low", "high", "single", "both")
+    found = None
+    for width in (64, 8, 1):
+        cut = parts.mapInPandas(slices(width), run + ", middle binary, whole binary").checkpoint()
+        kinds = cut.groupBy("middle", "whole").agg(F.count("*").alias("n"), F.first(F.struct(*parts.columns)).alias("run"))
+        again = cut.where("single").join(kinds.where("n > 1").select("middle", "whole"), ["middle", "whole"])
+        spans = again.select("row", (F.col("anchor") - F.col("high")).alias("first"), (F.col("anchor") - F.col("low")).alias("last"))
+        found = spans if found is None else found.union(spans)
+        mixed = kinds.groupBy("middle").agg(F.count("*").alias("kinds")).where("kinds > 1").select("middle")
+        parts = kinds.join(mixed, "middle").select("run.*", "n").withColumn("single", F.col("single") & (F.col("n") == 1)).drop("n")
+    return found
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Positions of texts (``row``, ``text``) whose ``LENGTH`` bytes also start
     elsewhere: ``row``, ``first`` and ``last`` position."""
@@ -226,17 +262,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for row, text, own in zip(batch["row"], batch["text"], batch["edges"]):
                 data = text.encode("utf-8", "surrogatepass")
                 for e in own:
-                    left = data[e["first"] : e["anchor"]][::-1].ljust(REACH - 1, b"\0")
-                    right = data[e["anchor"] : e["last"] + LENGTH].ljust(LENGTH, b"\0")
-                    out.append((row, e["anchor"], e["anchor"] - e["last"], e["anchor"] - e["first"], e["key"], e["single"], e["crowded"], left, right))
-            yield pd.DataFrame(out, columns=["row", "anchor", "low", "high", "key", "single", "crowded", "left", "right"])
+                    both = data[e["first"] : e["anchor"]].rjust(REACH - 1, b"\0") + data[e["anchor"] : e["last"] + LENGTH].ljust(LENGTH, b"\0")
+                    out.append((row, e["anchor"], e["anchor"] - e["last"], e["anchor"] - e["first"], e["key"], e["single"], e["crowded"], both))
+            yield pd.DataFrame(out, columns=["row", "anchor", "low", "high", "key", "single", "crowded", "both"])
 
     texts = docs.join(wanted, "row").select("row", "text", "edges").mapInPandas(
-        cut, "row long, anchor long, low int, high int, key long, single boolean, crowded boolean, left binary, right binary"
+        cut, "row long, anchor long, low int, high int, key long, single boolean, crowded boolean, both binary"
     ).checkpoint()
 
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = (np.frombuffer(b"".join(rows[c]), np.uint8).reshape(len(rows), -1) for c in ("left", "right"))
+        both = np.frombuffer(b"".join(rows["both"]), np.uint8).reshape(len(rows), -1)
+        left, right = both[:, : REACH - 1][:, ::-1], both[:, REACH - 1 :]
         found = partnered(*(rows["key"].to_numpy(), left, right, rows["low"].to_numpy(), rows["high"].to_numpy()))
         single = rows["single"].to_numpy()
         return _spans(found[single], rows["row"].to_numpy()[single], rows["anchor"].to_numpy()[single])
@@ -256,19 +292,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_out = texts.where("not crowded").repartition(tasks, "key").sortWithinPartitions("key").mapInPandas(sort, _SPAN)
 
-    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for e in batch.itertuples():
-                both, own = e.left[::-1] + e.right, range(max(e.low, 0), e.high + 1)
-                yield pd.DataFrame({
-                    "row": e.row, "at": [e.anchor - d for d in own], "single": e.single,
-                    "digest": [_digest(both[REACH - 1 - d : REACH - 1 - d + LENGTH]) for d in own],
-                })
-
-    counted = texts.where("crowded").mapInPandas(digests, "row long, at long, single boolean, digest binary")
-    again = counted.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    crowded = counted.where("single").join(again, "digest").select("row", F.col("at").alias("first"), F.col("at").alias("last"))
-    return whole.union(sorted_out).union(crowded)
+    return whole.union(sorted_out).union(_crowded_spans(texts.where("crowded")))
 
 
 def _without(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
