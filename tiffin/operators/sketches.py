@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import null_safe_join
-
 
 def heavy_hitters(df: DataFrame, col: str, min_share: float, candidate_support: float | None = None) -> DataFrame:
     """Values of ``col`` holding at least ``min_share`` of all rows.
@@ -32,27 +30,12 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, candidate_support:
     )
 
 
-def approx_distinct(
-    df: DataFrame, group_cols: list[str], col: str, rsd: float = 0.01, exact_below: int = 10_000, name: str = "approx"
-) -> DataFrame:
+def approx_distinct(df: DataFrame, group_cols: list[str], col: str, log_size: int = 14, name: str = "approx") -> DataFrame:
     """Distinct non-NULL values of ``col`` per group, within a few percent.
 
-    Pass 1 builds a HyperLogLog++ sketch per group (relative standard
-    deviation ``rsd``), merged map-side.  A sketch can be off by one on a
-    handful of values -- a single hash collision is 10% of ten values -- so
-    groups the sketch puts below ``exact_below`` are counted exactly in
-    pass 2 over just their rows; the small-group list is joined, never
-    collected.  Large groups keep the sketch, where 5% is five standard
-    deviations at the default ``rsd``.
+    Every group gets a HyperLogLog sketch of 2^``log_size`` buckets, merged
+    map-side.  The sketch is close to exact for small groups, and its standard
+    error stays under 1% for large ones.
     """
-    sketch = df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).alias("__approx"))
-    small = sketch.where(F.col("__approx") < exact_below).select(*group_cols)
-    exact = (
-        null_safe_join(df.select(*group_cols, col).where(F.col(col).isNotNull()), small, group_cols, "left_semi")
-        .distinct()
-        .groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return null_safe_join(sketch, exact, group_cols, "left").select(
-        *group_cols, F.coalesce("__exact", "__approx").cast("bigint").alias(name)
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(log_size)))
+    return df.groupBy(*group_cols).agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias(name))

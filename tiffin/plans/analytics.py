@@ -331,7 +331,7 @@ def approx_distinct_users_by_day(spark: SparkSession, source_dir: str) -> DataFr
     """HyperLogLog estimate of distinct customers per order day."""
     ts = F.col("order_created_timestamp")
     orders = tables.orders(spark, source_dir).where(ts.isNotNull()).withColumn("dt", day_key(ts))
-    return approx_distinct(orders, ["dt"], "user_id", rsd=0.01, name="approx_users")
+    return approx_distinct(orders, ["dt"], "user_id", name="approx_users")
 
 
 def heavy_hitter_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,16 +45,20 @@ def _restore_empty(df: DataFrame) -> DataFrame:
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None, header: bool, strict: bool = True,
-    multiline: bool = True,
+    multiline: bool = True, line_sep: str = "\n",
 ) -> DataFrame:
     """Read CSV files in the shared convention.
 
+    ``line_sep`` ends a record.  It is never guessed from the data, where a name may
+    hold a carriage return; files from elsewhere may need ``"\\r\\n"``.
+
     ``strict`` fails the job on a value that does not fit its type (only
     actions that parse every column see such values).  ``multiline`` allows
     line breaks inside quoted fields; each file is then read by one task, so
     large inputs should arrive as many files."""
     reader = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
     reader = reader.option("mode", "FAILFAST" if strict else "PERMISSIVE").option("multiLine", str(multiline).lower())
+    reader = reader.option("lineSep", line_sep)
     if schema is not None:
         reader = reader.schema(schema)
     else:
