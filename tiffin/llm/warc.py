@@ -1,7 +1,7 @@
 """Writing crawled pages to WARC archives, reading them back and merging their
 indexes into capture histories.
 
-Archives are plain WARC 1.1 files written by Spark's text writer, so they go to
+Archives are gzipped WARC 1.1 files written by Spark's text writer, so they go to
 any storage the cluster has.  A page whose payload was captured before becomes a
 revisit record, which refers to the first capture instead of repeating it.
 
@@ -13,6 +13,7 @@ them into one history per URL, in global order.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -83,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = LEA
     (
         pages.select(record.alias("record"), key.alias("key"), "page_id").repartition(archives)
         .sortWithinPartitions("key", "page_id").select("record")
-        .write.option("lineSep", RECORD_END).text(folder)
+        .write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
     )
 
 
@@ -121,7 +122,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 rows = []
-                for offset, h, block in _records(memoryview(content)):
+                for offset, h, block in _records(memoryview(gzip.decompress(content))):
                     head = bytes(block[:256]).partition(b"\r\n\r\n")[0]
                     size = int(re.search(rb"Content-Length: (\d+)", head)[1])
                     digest = h["warc-payload-digest"].removeprefix("sha1:")
