@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.corpus import read_corpus
+from tiffin.session import shared_root
 
 RULES = {
     "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
@@ -66,7 +67,7 @@ def _model(examples: DataFrame) -> list[DataFrame]:
     sequence occurs, and how often its context does."""
     whole = _sequences(examples).groupBy("gram").agg(
         F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")
-    )
+    ).checkpoint()
     orders = []
     for n in range(1, ORDER + 1):
         counts = whole.groupBy(F.right("gram", F.lit(n)).alias("gram")).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
@@ -119,15 +120,16 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     URL at all, or only accept, the others are allowed; if they only reject,
     blocked.  A null URL has an empty host and path and is judged like any other.
     """
+    shared_root(urls.sparkSession)
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     judged = urls.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     allowed = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "allow"])
     # Equal host and path get equal scores, so each is scored once.
-    texts = judged.groupBy("host", "path", "rule").count().select(F.concat("host", "path").alias("text"), allowed.alias("accepted"), "host", "path")
+    texts = judged.groupBy("host", "path", "rule").count().select(F.concat("host", "path").alias("text"), allowed.alias("accepted"), "host", "path").checkpoint()
     orders = _model(texts.where("accepted is not null"))
     grams = _sequences(texts)
     ratios = _ratios(grams.select("gram").distinct(), orders)
-    scores = grams.join(ratios, "gram").groupBy("host", "path").agg(F.first("accepted").alias("accepted"), F.avg("ratio").alias("score")).persist()
+    scores = grams.join(ratios, "gram").groupBy("host", "path").agg(F.first("accepted").alias("accepted"), F.avg("ratio").alias("score")).checkpoint()
     limit = _threshold(scores)
     verdict = F.when(F.coalesce(allowed, F.col("score") >= limit), "allow").otherwise("block")
     return judged.join(scores.drop("accepted"), ["host", "path"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
