@@ -63,7 +63,7 @@ def test_with_previous_under_skew(spark):
     rows = [("hot", i, f"v{i}") for i in range(3000)]  # one key holds most rows
     rows += [(f"k{rng.randint(0, 50)}", rng.randint(0, 10**6), f"w{j}") for j in range(1000)]
     df = spark.createDataFrame(rows, "k string, t long, v string").dropDuplicates(["k", "t"])
-    got = with_previous(df, ["k"], ["t"], ["v", "t"], num_partitions=7).toPandas()
+    got = with_previous(df, ["k"], ["t"], ["v", "t"], F.floor(F.col("t") / 100)).toPandas()
     pdf = df.toPandas().sort_values(["k", "t"])
     pdf["prev_v"] = pdf.groupby("k").v.shift(1)
     pdf["prev_t"] = pdf.groupby("k").t.shift(1)
@@ -217,12 +217,11 @@ def test_learned_models_quality(spark, sf001):
     assert mean_absolute_error(pred, "predicted_minutes", "label") <= 0.95 * mean_absolute_error(pred, "train_mean", "label")
 
 
-def test_with_previous_with_empty_partitions(spark):
-    # Made-up rows: far fewer rows than partitions, so many partitions are
-    # empty and carries must skip them.
+def test_with_previous_across_periods(spark):
+    # Made-up rows: most periods hold one row or none.
     rows = [("a", 1, "x1"), ("a", 5, "x5"), ("b", 2, "y2"), ("a", 9, "x9"), ("c", 1, "z1"), ("b", 3, "y3")]
     df = spark.createDataFrame(rows, "k string, t long, v string")
-    got = {(r["k"], r["t"]): r["prev_v"] for r in with_previous(df, ["k"], ["t"], ["v"], num_partitions=50).collect()}
+    got = {(r["k"], r["t"]): r["prev_v"] for r in with_previous(df, ["k"], ["t"], ["v"], F.floor(F.col("t") / 2)).collect()}
     assert got == {("a", 1): None, ("a", 5): "x1", ("a", 9): "x5", ("b", 2): None, ("b", 3): "y2", ("c", 1): None}
 
 
@@ -260,16 +259,15 @@ def test_key_violations_report_null_and_repeated_keys(spark):
     assert got == {(None, 2, 2), ("k1", 2, 1), ("k2", 3, 2)}
 
 
-@pytest.mark.parametrize("parts", [13, 40])
-def test_with_previous_strictly_before_under_ties(spark, parts):
+@pytest.mark.parametrize("width", [1, 40, 1000])
+def test_with_previous_strictly_before_under_ties(spark, width):
     rng = random.Random(17)
-    # Made-up rows: a hot key with long runs of equal times (one run of 500
-    # rows fills whole partitions), plus scattered keys.
+    # Made-up rows: a hot key with long runs of equal times (one of 500 rows), plus scattered keys.
     rows = [("hot", t // 7, f"id{t}") for t in range(2000)]
     rows += [("hot", 400, f"tie{i}") for i in range(500)]
     rows += [(f"k{rng.randint(0, 30)}", rng.randint(0, 50), f"r{j}") for j in range(600)]
     df = spark.createDataFrame(rows, "k string, t long, id string").dropDuplicates(["k", "t", "id"])
-    got = with_previous(df, ["k"], ["t", "id"], ["t"], num_partitions=parts, strictly_before="t").toPandas()
+    got = with_previous(df, ["k"], ["t"], ["t"], F.floor(F.col("t") / width), strictly_before=True).toPandas()
     pdf = df.toPandas()
     expected = {}
     for k, part in pdf.groupby("k"):
@@ -280,3 +278,20 @@ def test_with_previous_strictly_before_under_ties(spark, parts):
     got_map = {(k, t, i): (None if p is None or p != p else int(p)) for k, t, i, p in
                got[["k", "t", "id", "prev_t"]].itertuples(index=False)}
     assert got_map == expected
+
+
+def test_order_gaps_of_far_dates_and_after_moving_rows(spark, scratch):
+    from datetime import datetime
+
+    from tiffin.plans import analytics
+    from tiffin.spec import ORDER_SOURCE
+
+    # Made-up orders of one customer: a far past, a tie, a new hour, a far future.
+    times = [datetime(1600, 1, 1), datetime(2021, 1, 1, 9, 59), datetime(2021, 1, 1, 9, 59), datetime(2021, 1, 1, 10, 1), datetime(9000, 1, 1)]
+    rows = [(t, None, 1, 0.0, f"o{i}", None, "u", "r") for i, t in enumerate(times)]
+    spark.createDataFrame(rows, ORDER_SOURCE.schema).write.parquet(f"{scratch}/order_detail.parquet")
+    gaps = analytics.user_order_gaps(spark, scratch)
+    for moved in (gaps, gaps.coalesce(1), gaps.limit(0).union(gaps)):
+        got = {r["id"]: r["minutes_since_previous"] for r in moved.select("id", "minutes_since_previous").collect()}
+        assert got["o0"] is None and got["o1"] == got["o2"] == (times[1] - times[0]).total_seconds() / 60
+        assert got["o3"] == 2 and got["o4"] == (times[4] - times[3]).total_seconds() / 60

@@ -79,7 +79,7 @@ def test_refresh_rerun_gate_and_restart(spark, sf0001, scratch):
     import pyarrow.parquet as pq
 
     for table in ("restaurant_detail", "restaurant_detail_new"):
-        part = glob.glob(f"{_local(root)}/runs/r1/warehouse/{table}/dt=latest/*.parquet")[0]
+        part = glob.glob(f"{_local(root)}/runs/r1/attempt-1/warehouse/{table}/dt=latest/*.parquet")[0]
         schema = pq.ParquetFile(part).schema
         assert schema.column(schema.names.index("latitude")).physical_type == "FIXED_LEN_BYTE_ARRAY"
     report = _local(f"{root}/reports/discount.csv")
@@ -241,6 +241,53 @@ def test_approx_quantiles_rank_error_on_orders(spark, sf001):
 def test_refresh_records_gate_results(spark, sf0001, scratch):
     bad = {"order_detail": 1, "order_detail_new": 1, "restaurant_detail": 1, "restaurant_detail_new": 1}
     refresh.refresh(spark, sf0001, f"{scratch}/wh", "r1", expected=bad).collect()
-    recorded = spark.read.parquet(f"{scratch}/wh/runs/r1/checks/count_gate").collect()
+    recorded = spark.read.parquet(f"{scratch}/wh/runs/r1/attempt-1/checks/count_gate").collect()
     assert sorted(r["table_name"] for r in recorded) == sorted(bad)
     assert not any(r["passed"] for r in recorded)
+
+
+def _copy_sources(spark, source, target, price):
+    """Write the source tables to a new place, every order at one price."""
+    tables.orders(spark, source).withColumn("price", F.lit(price)).write.mode("overwrite").parquet(f"{target}/order_detail.parquet")
+    tables.restaurants(spark, source).write.mode("overwrite").parquet(f"{target}/restaurant_detail.parquet")
+
+
+def test_refresh_follows_corrected_sources_and_survives_a_stop(spark, sf0001, scratch, monkeypatch):
+    root, source = f"{scratch}/wh", f"{scratch}/sources"
+
+    def run():
+        return {r["artifact"]: r["state"] for r in refresh.refresh(spark, source, root, "day", "tiffin_recover", retry_delay_seconds=0).collect()}
+
+    def prices():
+        return {r[0] for r in spark.table("tiffin_recover.order_detail_new").select("price").distinct().collect()}
+
+    _copy_sources(spark, sf0001, source, 1)
+    assert set(run().values()) == {"published"} and prices() == {1}
+    _copy_sources(spark, sf0001, source, 2)
+    whole = refresh.warehouse.build_order_detail_new
+
+    def broken(*args, **kwargs):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(refresh.warehouse, "build_order_detail_new", broken)
+    stopped = run()
+    assert stopped["order_detail_new"] == "failed" and stopped["discount_report"] == "skipped" and len(stopped) == 6
+    assert prices() == {1}
+    monkeypatch.setattr(refresh.warehouse, "build_order_detail_new", whole)
+    assert set(run().values()) == {"published"} and prices() == {2}
+    assert spark.read.parquet(f"{root}/runs/day/attempt-2/checks/repeated_keys").columns == ["table_name", "id", "row_count"]
+    # Queries over another source leave the published tables alone.
+    refresh.catalog_sql_scan(spark, sf0001).collect()
+    refresh.warehouse_catalog_publish(spark, sf0001).collect()
+    assert prices() == {2}
+    # An empty source stops the run before anything is landed.
+    tables.orders(spark, sf0001).limit(0).write.mode("overwrite").parquet(f"{source}/order_detail.parquet")
+    assert run()["order_detail"] == "failed" and prices() == {2}
+
+
+def test_landing_keeps_the_empty_marker(spark, scratch):
+    # Made-up names: the control character that stands for an empty field, alone and repeated.
+    names = ["\u0001", "\u0001\u0001", "", None, "a\u0001", "\r\n"]
+    files.text_landing(spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string"), f"{scratch}/land")
+    back = files.csv_headerless_scan(spark, f"{scratch}/land", ["i", "n"]).collect()
+    assert {int(r["i"]): r["n"] for r in back} == dict(enumerate(names))

@@ -17,6 +17,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hour_of(ts: Column) -> Column:
+    """The calendar day and hour of a time, as one value that sorts like the time."""
+    return F.struct(F.to_date(ts).alias("day"), F.hour(ts).alias("hour"))
+
+
 def day_key(ts: Column | str) -> Column:
     """The day of a timestamp as ``yyyyMMdd`` text; NULL stays NULL."""
     return F.date_format(_col(ts), "yyyyMMdd")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import cooking_bin, day_key, normalised_status, to_coordinate, to_float32
-from tiffin.functions.columns import week_monday
+from tiffin.functions.columns import hour_of, week_monday
 from tiffin.operators.joins import distinct_by_key, fact_dimension_join
 from tiffin.operators.ordered import with_previous
 from tiffin.operators.percentiles import approx_percentiles, exact_percentiles
@@ -272,10 +272,8 @@ def user_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each distinct (user, order, time): minutes since the user's latest
     strictly earlier order time.
 
-    One ordered scan per customer over the distinct triples, in (time, id)
-    order, where orders at the same instant share their predecessor.  The
-    scan is range-partitioned, so it stays balanced when one customer holds a
-    large share of the orders."""
+    One ordered scan over the distinct triples, by customer and hour, where orders
+    at the same instant share their predecessor."""
     ts = F.col("order_created_timestamp")
     triples = (
         tables.orders(spark, source_dir)
@@ -283,8 +281,8 @@ def user_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("user_id", "id", "order_created_timestamp")
         .distinct()
     )
-    prev = with_previous(triples, ["user_id"], ["order_created_timestamp", "id"], ["order_created_timestamp"],
-                         strictly_before="order_created_timestamp")
+    timed = triples.withColumn("at", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts))
+    prev = with_previous(timed, ["user_id"], ["at"], ["order_created_timestamp"], hour_of(ts), strictly_before=True)
     return prev.select(
         "user_id",
         "id",

@@ -11,8 +11,9 @@ Every run writes into its own run folder.  Tables are checked there and only
 then published: the catalog is pointed at the new folders and the reports are
 renamed over the published files, so a failed gate leaves the previously
 published tables and reports untouched.  Each finished step leaves a marker in
-the run folder, so a run restarted with the same run id skips finished steps
-and ends equal to one clean run.
+the run folder, so an interrupted run restarted with the same run id skips finished
+steps and ends equal to one clean run.  A finished run, a failed gate or changed
+source files start the run afresh in a new folder.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.operators.quality import QualityGateError, raise_on_failures, row_count_results
+from tiffin.operators.quality import QualityGateError, key_violations, raise_on_failures, row_count_results, sql_expectations
 from tiffin.plans import warehouse
 from tiffin.plans.reports import (
     COOKING_REPORT_FILE,
@@ -73,26 +74,25 @@ def load_keyed_table(spark: SparkSession, csv_path: str, spec: TableSpec, target
     not fit its declared type, leaves the recreated table empty.  Returns
     (file rows, loaded rows, keys held by more than one row, load succeeded).
     """
-    text = files.csv_typed_load(spark, csv_path, T.StructType([T.StructField(c, T.StringType()) for c in spec.columns]),
-                                strict=False)
     key = spec.key[0]
-    stats = text.agg(
-        F.count(F.lit(1)).alias("rows"),
+    try:
+        files.csv_typed_load(spark, csv_path, spec.schema, strict=True).write.mode("overwrite").parquet(target)
+        rows, ok = spark.read.schema(spec.schema).parquet(target), True
+    except Exception as exc:
+        if "MALFORMED_RECORD_IN_PARSING" not in str(exc):
+            raise
+        log.warning("load of %s failed: %s", spec.name, str(exc).splitlines()[0])
+        text = T.StructType([T.StructField(c, T.StringType()) for c in spec.columns])
+        rows, ok = files.csv_typed_load(spark, csv_path, text, strict=False), False
+    stats = rows.groupBy(key).count().agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
         F.count_if(F.col(key).isNull()).alias("null_keys"),
-    ).collect()[0]
-    dup = text.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).count()
-    ok = stats["null_keys"] == 0 and dup == 0
-    if ok:
-        try:
-            typed = files.csv_typed_load(spark, csv_path, spec.schema, strict=True)
-            typed.write.mode("overwrite").parquet(target)
-        except Exception as exc:  # a value that does not fit its type
-            log.warning("load of %s failed: %s", spec.name, str(exc).splitlines()[0])
-            ok = False
+        F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("repeated"),
+    ).first()
+    ok = ok and not stats["null_keys"] and not stats["repeated"]
     if not ok:
         spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(target)
-    loaded = spark.read.schema(spec.schema).parquet(target).count()
-    return int(stats["rows"]), int(loaded), int(dup), ok
+    return stats["rows"], stats["rows"] if ok else 0, stats["repeated"], ok
 
 
 def load_source_tables(
@@ -195,28 +195,35 @@ def inspect_tables(spark: SparkSession, names: list[str], database: str = DATABA
     return out
 
 
+def publish_copy(spark: SparkSession, source_dir: str, job: str) -> tuple[str, list[str]]:
+    """Build the four tables and register them in a database of their own, away from
+    the published warehouse.  Returns the database and the table names."""
+    run = run_folder(spark, job)
+    database = run.rsplit("/", 1)[1].replace("-", "_")
+    paths = build_all(spark, source_dir, run)
+    publish_tables(spark, paths, database, f"{run}/catalog")
+    return database, list(paths)
+
+
 def warehouse_catalog_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, register and inspect the four warehouse tables."""
-    run = run_folder(spark, "warehouse_catalog_publish")
-    paths = build_all(spark, source_dir, run)
-    publish_tables(spark, paths, DATABASE, f"{run}/catalog")
-    return inspect_tables(spark, list(paths))
+    database, names = publish_copy(spark, source_dir, "warehouse_catalog_publish")
+    return inspect_tables(spark, names, database)
 
 
-DEFAULT_CATALOG_SQL = f"""
+#: ``{warehouse}`` stands for the database that holds the tables.
+DEFAULT_CATALOG_SQL = """
 SELECT r.category, avg(o.discount) AS avg_discount, avg(o.discount_no_null) AS avg_discount_no_null
-FROM {DATABASE}.order_detail_new o JOIN {DATABASE}.restaurant_detail_new r ON o.restaurant_id = r.id
+FROM {warehouse}.order_detail_new o JOIN {warehouse}.restaurant_detail_new r ON o.restaurant_id = r.id
 GROUP BY r.category
 """
 
 
 def catalog_sql_scan(spark: SparkSession, source_dir: str, sql: str = DEFAULT_CATALOG_SQL) -> DataFrame:
-    """Publish the warehouse and run caller SQL over its tables by name (by
-    default, the discount report written in SQL)."""
-    run = run_folder(spark, "catalog_sql_scan")
-    paths = build_all(spark, source_dir, run)
-    publish_tables(spark, paths, DATABASE, f"{run}/catalog")
-    return catalog.catalog_sql_scan(spark, sql)
+    """Build the warehouse tables from a source and run caller SQL over them by name
+    (by default, the discount report written in SQL)."""
+    database, _ = publish_copy(spark, source_dir, "catalog_sql_scan")
+    return catalog.catalog_sql_scan(spark, sql.replace("{warehouse}", database))
 
 
 # ------------------------------------------------------------ full refresh
@@ -246,6 +253,29 @@ def with_retry(step: Callable[[], object], retries: int = 1, delay_seconds: floa
             time.sleep(delay_seconds)
 
 
+#: What the sources must answer before anything is landed from them.
+SOURCE_EXPECTATIONS = {
+    "SELECT count(*) > 0 FROM source_order_detail": True,
+    "SELECT count(*) > 0 FROM source_restaurant_detail": True,
+}
+
+
+def attempt_folder(spark: SparkSession, source_dir: str, run: str) -> str:
+    """The folder of the run's last attempt if that was interrupted and the source
+    files are still the same; otherwise a new one."""
+    stamp = tables.source_stamp(spark, source_dir, [ORDER_SOURCE.name, RESTAURANT_SOURCE.name])
+    number = 1
+    while storage.exists(spark, f"{run}/attempt-{number + 1}"):
+        number += 1
+    last = f"{run}/attempt-{number}"
+    if storage.exists(spark, last) and (
+        storage.exists(spark, f"{last}/_markers/ended") or not storage.exists(spark, f"{last}/_markers/source-{stamp}")
+    ):
+        last = f"{run}/attempt-{number + 1}"
+    storage.touch(spark, f"{last}/_markers/source-{stamp}")
+    return last
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -254,74 +284,112 @@ def refresh(
     database: str = DATABASE,
     expected: dict[str, int] | None = None,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    source_expectations: dict[str, object] = SOURCE_EXPECTATIONS,
 ) -> DataFrame:
     """Rebuild, gate and publish all four tables and both reports.
 
-    ``run_id`` names the run folder (default: today's date); restarting with
-    the same id skips the steps already finished.  Returns one row per
-    artifact with the rows published and its state.
+    ``run_id`` names the run (default: today's date).  Running the same id again
+    goes on after the last finished step if the run was interrupted and the source
+    files are unchanged, and starts afresh otherwise.  ``source_expectations`` are
+    queries over ``source_order_detail`` and ``source_restaurant_detail`` with their
+    expected answers.  Returns one row per artifact with the rows published and its
+    state: published, failed, or skipped because something before it failed.
+    Repeated and NULL ids are recorded under ``checks/repeated_keys`` and published.
     """
     run_id = run_id or date.today().strftime("%Y%m%d")
-    run = f"{warehouse_root}/runs/{run_id}"
+    run = attempt_folder(spark, source_dir, f"{warehouse_root}/runs/{run_id}")
     paths = {name: f"{run}/warehouse/{name}" for name in WAREHOUSE}
     state = {a: ("skipped", None) for a in ARTIFACTS}
 
-    def step(name: str, fn: Callable[[], object]) -> None:
+    def outcome() -> DataFrame:
+        return spark.createDataFrame([(a, state[a][1], state[a][0]) for a in ARTIFACTS], REFRESH_SCHEMA)
+
+    def step(name: str, artifacts: list[str], fn: Callable[[], object], once: bool = True) -> bool:
+        """Run a step unless it has finished before; a failure marks its artifacts."""
         marker = f"{run}/_markers/{name}"
-        if storage.exists(spark, marker):
-            return
-        with_retry(fn, delay_seconds=retry_delay_seconds)
-        storage.touch(spark, marker)
-
-    def order_branch() -> None:
-        step("land_order_detail", lambda: warehouse.land_source(spark, source_dir, "order_detail", f"{run}/landing"))
-        step("order_detail", lambda: warehouse.build_order_detail(
-            spark, f"{run}/landing/order_detail", paths["order_detail"], legacy=None))
-        step("order_detail_new", lambda: warehouse.build_order_detail_new(
-            spark, paths["order_detail"], paths["order_detail_new"], legacy=None))
-
-    def restaurant_branch() -> None:
-        step("land_restaurant_detail",
-             lambda: warehouse.land_source(spark, source_dir, "restaurant_detail", f"{run}/landing"))
-        step("restaurant_detail", lambda: warehouse.build_restaurant_detail(
-            spark, f"{run}/landing/restaurant_detail", paths["restaurant_detail"], legacy=None))
-        step("restaurant_detail_new", lambda: warehouse.build_restaurant_detail_new(
-            spark, paths["restaurant_detail"], paths["restaurant_detail_new"], legacy=None))
+        try:
+            if not once or not storage.exists(spark, marker):
+                with_retry(fn, delay_seconds=retry_delay_seconds)
+                storage.touch(spark, marker)
+            return True
+        except Exception:
+            log.exception("step %s failed", name)
+            state.update({a: ("failed", None) for a in artifacts})
+            return False
+
+    def check_sources() -> None:
+        for name in (ORDER_SOURCE.name, RESTAURANT_SOURCE.name):
+            tables.read_source(spark, source_dir, name).createOrReplaceTempView(f"source_{name}")
+        results = record_results(sql_expectations(spark, source_expectations), f"{run}/checks/sources")
+        raise_on_failures(results, "source check", "check_name")
+
+    if not step("sources", [ORDER_SOURCE.name, RESTAURANT_SOURCE.name], check_sources):
+        return outcome()
+
+    def build(name: str, table: Callable, enriched: Callable) -> bool:
+        return (
+            step(f"land_{name}", [name], lambda: warehouse.land_source(spark, source_dir, name, f"{run}/landing"))
+            and step(name, [name], lambda: table(spark, f"{run}/landing/{name}", paths[name], legacy=None))
+            and step(f"{name}_new", [f"{name}_new"], lambda: enriched(spark, paths[name], paths[f"{name}_new"], legacy=None))
+        )
 
     # The two branches are independent, so their Spark jobs run side by side;
     # the legacy decimal encoding is switched on once around both.
     with files.legacy_parquet_format(spark, True), ThreadPoolExecutor(max_workers=2) as pool:
-        for branch in [pool.submit(order_branch), pool.submit(restaurant_branch)]:
-            branch.result()
+        branches = [
+            pool.submit(build, "order_detail", warehouse.build_order_detail, warehouse.build_order_detail_new),
+            pool.submit(build, "restaurant_detail", warehouse.build_restaurant_detail, warehouse.build_restaurant_detail_new),
+        ]
+        built = [branch.result() for branch in branches]
+    if not all(built):
+        return outcome()
+
+    def record_checks() -> None:
+        repeated = [
+            key_violations(files.parquet_partitioned_scan(spark, paths[name], WAREHOUSE[name]).select("id"), ["id"])
+            .select(F.lit(name).alias("table_name"), "id", "row_count")
+            for name in (ORDER_SOURCE.name, RESTAURANT_SOURCE.name)
+        ]
+        record_results(repeated[0].union(repeated[1]), f"{run}/checks/repeated_keys")
+        want = expected or default_expectations(spark, source_dir)
+        record_results(count_gate_results(spark, paths, want), f"{run}/checks/count_gate")
 
-    want = expected or default_expectations(spark, source_dir)
-    gate = record_results(count_gate_results(spark, paths, want), f"{run}/checks/count_gate").collect()
+    if not step("checks", list(WAREHOUSE), record_checks, once=False):
+        return outcome()
+    gate = spark.read.parquet(f"{run}/checks/count_gate").collect()
     failed = [r["table_name"] for r in gate if not r["passed"]]
     if failed:
-        for r in gate:
-            state[r["table_name"]] = ("failed" if not r["passed"] else "skipped", None)
+        state.update({name: ("failed", None) for name in failed})
         log.error("warehouse count gate failed for: %s", ", ".join(failed))
-        return spark.createDataFrame([(a, state[a][1], state[a][0]) for a in ARTIFACTS], REFRESH_SCHEMA)
+        storage.touch(spark, f"{run}/_markers/ended")
+        return outcome()
 
-    step("publish", lambda: publish_tables(spark, paths, database, f"{warehouse_root}/catalog"))
-    counts = {r["table_name"]: r["actual"] for r in gate}
-    for name in WAREHOUSE:
-        state[name] = ("published", counts[name])
+    if not step("publish", list(WAREHOUSE), lambda: publish_tables(spark, paths, database, f"{warehouse_root}/catalog"), once=False):
+        return outcome()
+    state.update({r["table_name"]: ("published", r["actual"]) for r in gate})
 
     orders_new = files.parquet_partitioned_scan(spark, paths["order_detail_new"], ORDER_DETAIL_NEW)
     rest_new = files.parquet_partitioned_scan(spark, paths["restaurant_detail_new"], RESTAURANT_DETAIL_NEW)
-    reports = {
-        "discount_report": (discount_by_category(orders_new, rest_new), DISCOUNT_REPORT_FILE, DISCOUNT_REPORT_SCHEMA),
-        "cooking_report": (orders_by_cooking_bin(orders_new, rest_new), COOKING_REPORT_FILE, COOKING_REPORT_SCHEMA),
-    }
-    for name, (df, file_name, schema) in reports.items():
+
+    def report(name: str, make: Callable[[DataFrame, DataFrame], DataFrame], file_name: str, schema: T.StructType) -> bool:
         staged = f"{run}/reports/{file_name}"
-        step(f"{name}_export", lambda df=df, staged=staged, schema=schema: files.csv_report_export(df.select(*schema.names), staged))
-        written = files.csv_report_read(spark, staged, schema)
-        step(f"{name}_publish", lambda written=written, file_name=file_name: files.csv_report_export(
-            written, f"{warehouse_root}/reports/{file_name}"))
-        state[name] = ("published", written.count())
-    return spark.createDataFrame([(a, state[a][1], state[a][0]) for a in ARTIFACTS], REFRESH_SCHEMA)
+
+        def publish() -> None:
+            written = files.csv_report_read(spark, staged, schema)
+            files.csv_report_export(written, f"{warehouse_root}/reports/{file_name}")
+            state[name] = ("published", written.count())
+
+        return step(
+            f"{name}_export", [name], lambda: files.csv_report_export(make(orders_new, rest_new).select(*schema.names), staged)
+        ) and step(f"{name}_publish", [name], publish, once=False)
+
+    reports = [
+        report("discount_report", discount_by_category, DISCOUNT_REPORT_FILE, DISCOUNT_REPORT_SCHEMA),
+        report("cooking_report", orders_by_cooking_bin, COOKING_REPORT_FILE, COOKING_REPORT_SCHEMA),
+    ]
+    if all(reports):
+        storage.touch(spark, f"{run}/_markers/ended")
+    return outcome()
 
 
 def daily_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

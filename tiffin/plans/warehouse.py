@@ -118,7 +118,7 @@ def build_restaurant_detail(spark: SparkSession, landing: str, out: str, legacy:
 
 def build_order_detail_new(spark: SparkSession, order_detail_path: str, out: str, legacy: bool | None = True) -> DataFrame:
     orders = files.parquet_partitioned_scan(spark, order_detail_path, ORDER_DETAIL)
-    files.parquet_daily_write(with_discount_no_null(orders), out, "dt", legacy=legacy)
+    files.parquet_daily_write(with_discount_no_null(orders), out, "dt", legacy=legacy, by_day=True)
     return files.parquet_partitioned_scan(spark, out, ORDER_DETAIL_NEW)
 
 

@@ -4,9 +4,10 @@ and single-file CSV reports."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,19 +29,27 @@ CSV_WRITE_OPTIONS = {
 }
 # On read, a quoted empty field arrives as this control character and is
 # turned back into the empty string, while an unquoted empty field is NULL.
+# A field made of nothing but that character is written with one more of it.
 _EMPTY_MARKER = "\u0001"
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": _EMPTY_MARKER}
 
 
+def _change_marked(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Change the strings that consist of the marker only."""
+
+    def field(name: str) -> Column:
+        marked = F.col(name).startswith(_EMPTY_MARKER) & (F.replace(F.col(name), F.lit(_EMPTY_MARKER)) == "")
+        return F.when(marked, change(F.col(name))).otherwise(F.col(name)).alias(name)
+
+    return df.select(*[field(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+
+
+def _mark(df: DataFrame) -> DataFrame:
+    return _change_marked(df, lambda c: F.concat(F.lit(_EMPTY_MARKER), c))
+
+
 def _restore_empty(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[
-            F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    return _change_marked(df, lambda c: F.substring(c, 2, 2**31 - 1))
 
 
 def read_csv(
@@ -82,7 +91,7 @@ def csv_source_write(df: DataFrame, path: str) -> None:
     """Write a table as comma CSV with a header in the shared convention
     (the form ``csv_typed_load`` reads)."""
     (
-        df.write.mode("overwrite")
+        _mark(df).write.mode("overwrite")
         .options(**CSV_WRITE_OPTIONS)
         .option("header", "true")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
@@ -104,7 +113,7 @@ def text_landing(df: DataFrame, path: str) -> None:
     source row; NULL (an unquoted empty field) differs from the empty string
     (a quoted empty field).  Each task writes its own file, so a large table
     lands as many files and reads back in parallel."""
-    as_text_fields(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "false").csv(path)
+    _mark(as_text_fields(df)).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "false").csv(path)
 
 
 def csv_headerless_scan(spark: SparkSession, path: str, names: list[str], multiline: bool = True) -> DataFrame:
@@ -154,16 +163,17 @@ def legacy_parquet_format(spark: SparkSession, enabled: bool | None = True):
         spark.conf.set(key, previous)
 
 
-def parquet_daily_write(df: DataFrame, path: str, partition_col: str = "dt", legacy: bool | None = False) -> None:
+def parquet_daily_write(df: DataFrame, path: str, partition_col: str = "dt", legacy: bool | None = False, by_day: bool = False) -> None:
     """Replace a table with one folder per day.
 
     The overwrite is static: days absent from the new data disappear.  Rows
     are rebalanced on the day key first so each day is written by a bounded
     number of tasks; adaptive execution splits big days into several files
-    instead of sending a whole day through one task.
+    instead of sending a whole day through one task.  Rows read from a table that
+    is stored by day already (``by_day``) are written where they are read.
     """
     spark = df.sparkSession
-    out = df.hint("rebalance", partition_col)
+    out = df if by_day else df.hint("rebalance", partition_col)
     with legacy_parquet_format(spark, legacy):
         (
             out.write.mode("overwrite")
@@ -213,7 +223,7 @@ def csv_report_export(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     parent = path.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(staging)
+    _mark(df).coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(staging)
     parts = storage.list_files(spark, staging, "part-")
     if parts:
         source = parts[0]

@@ -8,6 +8,7 @@ inference runs and column pruning and filters reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.spec import SOURCES, TableSpec
 
@@ -36,3 +37,10 @@ def status_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "extract_lines")
+
+
+def source_stamp(spark: SparkSession, source_dir: str, names: list[str]) -> str:
+    """A value that changes when a file of the named source tables does (its path,
+    size or time); no file is opened."""
+    found = spark.read.format("binaryFile").load([source_path(source_dir, name) for name in names])
+    return found.agg(F.hex(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))).first()[0]
