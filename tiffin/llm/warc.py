@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from tiffin.llm.corpus import read_corpus
 from tiffin.session import run_folder
 
+#: Size of an archive before compression, for records of mean length.
 ARCHIVE_BYTES = 16 << 20
+#: About what the headers of a record take.
+HEADER_BYTES = 500
 LEAST_REVISIT_BYTES = 0
 CAPTURED = "2024-01-01T00:00:00Z"
 RECORD_END = "\r\n\r\n"
@@ -57,10 +60,12 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = LEA
     Control characters, which no URL may hold, are taken out of URLs.
     """
     html = F.coalesce("html", F.lit(""))
+    mean_bytes = pages.agg(F.avg(F.octet_length(html))).first()[0] or 0
+    per_archive = max(1, int(ARCHIVE_BYTES / (mean_bytes + HEADER_BYTES)))
     pages = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "").alias("url"), html.alias("html"))
     pages = pages.withColumns({"bytes": F.octet_length("html").cast("long"), "digest": F.sha1("html")})
-    first = pages.where(F.col("bytes") >= least_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
-    pages = pages.join(first, "digest", "left")
+    first = pages.where(F.col("bytes") >= least_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    pages = pages.join(first.where("n > 1").drop("n"), "digest", "left")
     revisit = F.coalesce(F.col("page_id") > F.col("first"), F.lit(False))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit("\r\n\r\n")
@@ -77,14 +82,13 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = LEA
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length(block),
         F.lit("\r\n\r\n"), block,
     )
-    total = pages.agg(F.sum("bytes")).first()[0] or 0
-    archives = max(1, -(-total // ARCHIVE_BYTES))
     host, rest = F.regexp_extract("url", r"^(?:[^:/?#]+://)?([^/]*)", 1), F.regexp_replace("url", r"^(?:[^:/?#]+://)?[^/]*/?", "")
     key = F.concat(F.array_join(F.reverse(F.split(F.lower(host), r"\.")), ","), F.lit(")/"), rest)
+    # Each task sorts what the join left it and cuts that into archives, so payloads
+    # are shuffled once at most.
     (
-        pages.select(record.alias("record"), key.alias("key"), "page_id").repartition(archives)
-        .sortWithinPartitions("key", "page_id").select("record")
-        .write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
+        pages.select(record.alias("record"), key.alias("key"), "page_id").sortWithinPartitions("key", "page_id").select("record")
+        .write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", per_archive).text(folder)
     )
 
 
