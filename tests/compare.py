@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("order_detail", "restaurant_detail", "order_status_events", "extract_lines")
+SOURCE_TABLES = (
+    "order_detail", "restaurant_detail", "order_status_events", "extract_lines", "order_extracts", "restaurant_extracts",
+)
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

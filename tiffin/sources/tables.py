@@ -39,6 +39,14 @@ def extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "extract_lines")
 
 
+def order_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "order_extracts")
+
+
+def restaurant_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "restaurant_extracts")
+
+
 def source_stamp(spark: SparkSession, source_dir: str, names: list[str]) -> str:
     """A value that changes when a file of the named source tables does (its path,
     size or time); no file is opened."""

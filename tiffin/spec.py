@@ -158,7 +158,20 @@ EXTRACT_LINES = TableSpec(
 )
 
 WAREHOUSE = {s.name: s for s in (ORDER_DETAIL, RESTAURANT_DETAIL, ORDER_DETAIL_NEW, RESTAURANT_DETAIL_NEW)}
-SOURCES = {s.name: s for s in (ORDER_SOURCE, RESTAURANT_SOURCE, STATUS_EVENTS, EXTRACT_LINES)}
+
+def _extracts_of(source: TableSpec, name: str) -> TableSpec:
+    """Daily extracts of a source table: its columns after a row key and the extract's time."""
+    fields = [T.StructField("row_id", T.LongType()), T.StructField("extracted_at", T.TimestampNTZType())]
+    return TableSpec(name, T.StructType(fields + source.schema.fields), key=("row_id",))
+
+
+ORDER_EXTRACTS = _extracts_of(ORDER_SOURCE, "order_extracts")
+RESTAURANT_EXTRACTS = _extracts_of(RESTAURANT_SOURCE, "restaurant_extracts")
+
+SOURCES = {
+    s.name: s
+    for s in (ORDER_SOURCE, RESTAURANT_SOURCE, STATUS_EVENTS, EXTRACT_LINES, ORDER_EXTRACTS, RESTAURANT_EXTRACTS)
+}
 
 # Declared field types of each extract, in field order, as text type names.
 EXTRACT_FIELD_TYPES = {
