@@ -66,6 +66,37 @@ def test_repeated_lines(spark, odd_docs):
     assert line_dedup.drop_repeated_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_nearly_equal_lines_of_any_length(spark):
+    lines = [words(i, n) for n in (3, 6, 20, 80) for i in range(1000 * n, 1000 * n + 50)]
+    rows = [(0, "\n".join(lines)), (1, "\n".join(line + "!" for line in lines)), (2, "Click here to subscribe\nClick here to subscribe!")]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # Lines with fewer than four shingles fall below the wanted similarity.
+    assert got == {0: rows[0][1], 1: "\n".join(line + "!" for line in lines if len(line) < 11), 2: "Click here to subscribe"}
+
+
+def test_similar_lines_among_many_of_one_template(spark):
+    start, lines = words(31, 14), []
+    for i in range(300):
+        line = f"{start} {words(i + 100, 8)}"
+        lines += [line, line[:-3] + "xyz"]
+    shingles = [{line[p : p + 8] for p in range(len(line) - 7)} for line in lines]
+    expected = {(a, b) for a in range(600) for b in range(a) if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])}
+    keyed = spark.createDataFrame(list(enumerate(lines)), "no long, line string").withColumn("key", F.xxhash64("line"))
+    number = {r["key"]: r["no"] for r in keyed.collect()}
+    parent = list(range(600))
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for link in line_dedup._links(keyed.select("key", "line")).collect():
+        a, b = number[link["key"]], number[link["head"]]
+        assert (max(a, b), min(a, b)) in expected
+        parent[find(a)] = find(b)
+    assert sum(find(a) == find(b) for a, b in expected) >= 0.99 * len(expected) >= 290
+
+
 def test_benchmark_hits(spark, odd_docs):
     item, short = words(2, 14), "zzz yyy"
     bench = spark.createDataFrame([(1, item), (2, short), (3, None), (None, "qq"), (4, "")], "item_id long, text string")
