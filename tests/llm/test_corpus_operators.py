@@ -139,6 +139,16 @@ def test_secrets(spark, odd_docs):
     assert {r["doc_id"]: r["is_secret"] for r in secret_scan.scan(docs, model, known).collect()} == {1: True, 2: False}
 
 
+def test_assigned_values_are_candidates(spark):
+    # All of these passwords and keys are made up for the test.
+    texts = ['so password = "Summer2024!" ok', "pwd=hunter2", 'api_key = "a8F3kQ9zLm2X"', "passphrase: correct-horse-battery-staple", "{'secret': 'a (b), c;d&e'}",
+             'token = "0123456789abcdef0123"', "the key to it", 'password = ""', None]
+    found = secret_scan.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["row"]["doc_id"], r["word_no"], r["candidate"]) for r in found) == [
+        (0, 3, "Summer2024!"), (1, 0, "hunter2"), (2, 2, "a8F3kQ9zLm2X"), (3, 1, "correct-horse-battery-staple"), (4, 3, "a (b), c;d&e"), (5, 2, "0123456789abcdef0123"),
+    ]
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://b.example.com/x", "same"), (1, "http://a.example.com/", "same"), (2, None, None), (4, "http://a.example.com/\r\nX: y", "WARC/1.1\r\n\r\n\r\nü"), (None, "u", "same"), (5, "v", "")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch)

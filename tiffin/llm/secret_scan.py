@@ -1,8 +1,8 @@
 """Scanning text for secrets such as tokens, keys and passwords.
 
-A pattern finds candidates: long runs of characters that keys are made of, with a
-digit among them.  Most such runs are harmless: checksums, asset names, order
-numbers.  A random forest trained on labelled findings tells them apart by length,
+Patterns find candidates: long runs of characters that keys are made of, with a
+digit among them, and whatever is assigned to a name such as password or token.  Most
+of them are harmless: checksums, asset names, order numbers, placeholders.  A random forest trained on labelled findings tells them apart by length,
 changes between kinds of characters, how much of the candidate dictionary words
 cover, signs of a path, and the words around it.
 
@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 
 #: At least 16 characters of keys, with a digit among them.
 CANDIDATE = r"(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}={0,2}"
+#: A name for something secret and an assignment, up to the value or its quote.
+_NAMED = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key)[\w\-]{0,20}[\"'\]]{0,2}\s{0,4}(?:=>|:=|={1,2}|:)\s{0,4}"
+ASSIGNMENT = rf"(?i){_NAMED}[\"'`]?[^\s\"'`]"
+#: The place where an assigned value starts.
+VALUE_START = rf"(?i)(?<={_NAMED}[\"'`]?)(?<![:=](?=[=>]))(?=[^\s\"'`])"
 SEPARATORS = r"[\s\"'`<>(),;&]+"
 NEIGHBOUR_SLOTS = 64
 #: A word belongs to the dictionary from this share of all words on, so the
@@ -37,13 +42,34 @@ def candidates(texts: DataFrame) -> DataFrame:
     number in the text), ``candidate``, ``word`` and ``near``, the words around it.
     """
     words = F.split("row.text", SEPARATORS)
+    rows = texts.select(F.struct("*").alias("row"))
     found = (
-        texts.select(F.struct("*").alias("row")).where(F.col("row.text").rlike(CANDIDATE)).withColumn("words", words)
+        rows.where(F.col("row.text").rlike(CANDIDATE)).withColumn("words", words)
         .select("row", "words", F.posexplode("words").alias("word_no", "word")).where(F.col("word").rlike(CANDIDATE))
+        .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
     )
     near = F.concat_ws(" ", F.slice("words", F.greatest(F.col("word_no") - 1, F.lit(1)), F.least(F.col("word_no"), F.lit(2))), F.get("words", F.col("word_no") + 1))
-    return found.withColumn("near", near).select(
-        "row", "word_no", "word", "near", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("candidate")
+    both = found.select("row", "words", "word_no", "word", "candidate").union(_assigned(rows.withColumn("words", words)))
+    return both.select("row", "word_no", "word", near.alias("near"), "candidate")
+
+
+def _assigned(rows: DataFrame) -> DataFrame:
+    """Values assigned to names of secrets, except those that are such a run as a whole.
+
+    A quoted value ends at its quote, another one at white space or a separator."""
+    parts = rows.where(F.col("row.text").rlike(ASSIGNMENT)).withColumn("parts", F.split("row.text", VALUE_START))
+    parts = parts.select("row", "words", "parts", F.posexplode("parts").alias("part_no", "part")).where("part_no > 0")
+    before = F.split(F.array_join(F.slice("parts", F.lit(1), F.col("part_no")), ""), SEPARATORS)
+    quote = F.right(F.get("parts", F.col("part_no") - 1), F.lit(1))
+    # A value that holds an assignment itself goes on in the next part.
+    rest = F.array_join(F.slice("parts", F.col("part_no") + 1, F.size("parts")), "")
+    value = (
+        F.when(quote.isin('"', "'", "`"), F.regexp_extract(F.split_part(F.split_part(rest, F.lit("\n"), F.lit(1)), quote, F.lit(1)), r"^.*\S", 0))
+        .otherwise(F.regexp_extract("part", r"^[^\s\"'`<>(),;&]+", 0))
+    )
+    found = parts.select("row", "words", (F.size(before) - 1).alias("word_no"), F.element_at(before, -1).alias("lead"), value.alias("candidate"))
+    return found.where((F.col("candidate") != "") & ~F.col("candidate").rlike(f"^{CANDIDATE}$")).select(
+        "row", "words", "word_no", F.concat("lead", "candidate").alias("word"), "candidate"
     )
 
 
