@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tiffin.llm import decontamination, language_id, line_dedup, mixing, secret_scan, simhash, suffix_dedup, topk_search, url_filter, warc
 
 DOC = "doc_id long, text string, lang string, source string, lang_pred string"
@@ -193,6 +194,17 @@ def test_simhash_groups(spark, odd_docs):
     assert {(1, 1), (2, 2), (3, 2), (8, 2)} <= got
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    text, own = words(41, 90), words(42, 90, "opqrstuv")
+    rows = [(None, text), (4, text), (4, text), (7, text), (None, own), (None, own), (9, words(43, 90, "klmnwxyz"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(4, text), (None, own), rows[-1]]))
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, cleaned, "").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(4, text), (None, own), rows[-1]]))
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.org/en/1x", "https://example.org/es/?q", "http://x.org/q", "http://x.com/fr/1", "http://x.com/de/2", "http://x.net/fr/3", None, "nothing", "http://x.org"]
     got = {r["page_id"]: r for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
