@@ -225,5 +225,8 @@ def test_top_k_against_brute_force(spark, monkeypatch):
         ranked = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:7]
         expected |= {(q, n, i, -s) for n, (s, i) in enumerate(ranked, 1)}
     assert set(map(tuple, got)) == expected
+    repeated = spark.createDataFrame([(1, [3, 0]), (1, [2, 0]), (1, [3, 0]), (2, [1, 0]), (3, [-1, 0])], "vec_id long, vector array<long>")
+    got = topk_search.top_k(repeated, repeated.where("vec_id = 1 and vector[0] = 2 or vec_id = 3"), 3).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, 6), (1, 2, 1, 6), (1, 3, 2, 2), (3, 1, 2, -1), (3, 2, 1, -2), (3, 3, 1, -3)]
     odd = spark.createDataFrame([([0.5, None],), ([float("nan")],), (None,), ([-0.0001, 1.0],)], "v array<float>")
     assert [r[0] for r in odd.select(topk_search.quantised(F.col("v"))).collect()] == [None, None, None, [-1, 1024]]

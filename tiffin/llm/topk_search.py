@@ -25,7 +25,7 @@ from tiffin.session import shared_root
 QUERIES_AT_ONCE = 8192
 SCALE = 1024
 _EXACT = 2.0**53
-_FOUND = "query_id long, vec_id long, score long"
+_FOUND = "query_no long, query_id long, vec_id long, score long, own long"
 
 
 def quantised(vector: Column) -> Column:
@@ -45,8 +45,8 @@ def _matrix(vectors, width: int) -> np.ndarray:
 class BestOf:
     """The k best candidates so far of every query of a block."""
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
-        self.ids, self.queries, self.k = ids, queries, k
+    def __init__(self, first: int, ids: np.ndarray, queries: np.ndarray, k: int):
+        self.first, self.ids, self.queries, self.k = first, ids, queries, k
         self.best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in ids]
 
     def add(self, vec_ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -76,9 +76,8 @@ class BestOf:
                         break
                     terms = order[at : at + step]
                     total = total + q[terms] @ columns[np.ix_(terms, rows)]
-            keep = vec_ids[rows] != self.ids[i]
-            scores = np.concatenate([scores, total[keep].astype(np.int64)])
-            ids = np.concatenate([ids, vec_ids[rows][keep]])
+            scores = np.concatenate([scores, total.astype(np.int64)])
+            ids = np.concatenate([ids, vec_ids[rows]])
             if len(scores) > self.k:
                 cut = np.flatnonzero(scores >= np.partition(scores, -self.k)[-self.k])
                 scores, ids = scores[cut], ids[cut]
@@ -88,14 +87,15 @@ class BestOf:
     def rows(self) -> pd.DataFrame:
         found = [len(s) for s, _ in self.best]
         return pd.DataFrame({
-            "query_id": np.repeat(self.ids, found),
+            "query_no": np.repeat(np.arange(len(found)) + self.first, found), "query_id": np.repeat(self.ids, found),
             "vec_id": np.concatenate([i for _, i in self.best]), "score": np.concatenate([s for s, _ in self.best]),
+            "own": np.repeat((self.queries * self.queries).sum(axis=1), found),
         })
 
 
-def _search(vectors: DataFrame, ids: list[int], queries: list, k: int) -> DataFrame:
+def _search(vectors: DataFrame, first: int, ids: list[int], queries: list, k: int) -> DataFrame:
     width = max(map(len, queries))
-    shared = vectors.sparkSession.sparkContext.broadcast((np.array(ids, np.int64), _matrix(queries, width)))
+    shared = vectors.sparkSession.sparkContext.broadcast((first, np.array(ids, np.int64), _matrix(queries, width)))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = BestOf(*shared.value, k)
@@ -111,37 +111,44 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k vectors with the highest inner product for every query.
 
     Both inputs have ``vec_id`` (long) and ``vector`` (array of whole numbers).
-    A query never finds its own ``vec_id``; ties go to the smaller one.  A vector
-    shorter than the query counts as padded with zeros.  Returns ``query_id``,
-    ``rank`` from 1, ``vec_id`` and ``score``.
+    A query never finds its own row, but other rows that repeat its ``vec_id``; ties
+    go to the smaller one.  A vector shorter than the query counts as padded with zeros.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     spark = vectors.sparkSession
     shared_root(spark)
-    parts, ids, rows = [], [], []
+    parts, ids, rows, first = [], [], [], 0
     for row in queries.select("vec_id", "vector").toLocalIterator():
         ids.append(row["vec_id"])
         rows.append(row["vector"])
         if len(ids) == QUERIES_AT_ONCE:
-            parts.append(_search(vectors, ids, rows, k).checkpoint())
+            parts.append(_search(vectors, first, ids, rows, k + 1).checkpoint())
+            first += len(ids)
             ids, rows = [], []
     if ids:
-        parts.append(_search(vectors, ids, rows, k))
+        parts.append(_search(vectors, first, ids, rows, k + 1))
     found = spark.createDataFrame([], _FOUND)
     for part in parts:
         found = found.union(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    order = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+    # Rows with the query's id and its own score look the same in the result, so any
+    # one of them can be left out for the query's row.
+    own = F.when((F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("own")), F.col("rank"))
+    best = best.withColumn("own_rank", F.min(own).over(Window.partitionBy("query_no")))
+    best = best.where(F.col("own_rank").isNull() | (F.col("rank") != F.col("own_rank")))
+    rank = F.when(F.col("rank") > F.col("own_rank"), F.col("rank") - 1).otherwise(F.col("rank"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others.
 
-    Rows without a ``vec_id`` or with an unusable vector take no part.  Of rows
-    that repeat a ``vec_id``, the one with the smallest vector stands for all.
+    Rows without a ``vec_id`` or with an unusable vector take no part.  Rows that
+    repeat a ``vec_id`` are all searched, and each is a query of its own.
     """
     vectors = (
         read_corpus(spark, corpus_dir, "embeddings").select("vec_id", quantised(F.col("embedding")).alias("vector"))
         .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0))
-        .groupBy("vec_id").agg(F.min("vector").alias("vector"))
     )
     return top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
