@@ -2,9 +2,9 @@
 
 Every dimension acts as a term whose postings are the vectors' components.  In
 each block of vectors a term's contribution to a query has a lowest and a highest
-value.  Terms are taken by the width of that range: the essential ones are added
-up for every vector, and the others are probed only for vectors that could still
-reach the query's current k-th score.  Nothing that belongs in the result is lost.
+value.  Terms are taken by the width of that range.  The essential ones are added up
+for every vector; they end where the others can't reach the query's current k-th score
+by themselves.  The others are probed only for vectors that could still reach it.  Nothing that belongs in the result is lost.
 
 Queries are broadcast in blocks of bounded size; the vectors are spread over the
 cluster, each task keeps the best of what it read, and Spark merges those.
@@ -66,7 +66,7 @@ class BestOf:
                 order = np.argsort(np.minimum(q * low, q * high) - most)
                 # What the terms from each place on can add at most.
                 rest = np.concatenate([np.cumsum(most[order][::-1])[::-1], [0]])
-                essential = max(1, len(order) // 2)
+                essential = max(1, int(np.argmax(np.append(rest[:-1] < worst, True))))
                 rows, total = None, q[order[:essential]] @ columns[order[:essential]]
                 step = max(1, len(order) // 8)
                 for at in range(essential, len(order) + step, step):
