@@ -21,13 +21,16 @@ from tiffin.session import run_folder
 
 #: Share of a text's n-grams that its language must explain.
 LEAST_LANGUAGE_SCORE = 0.2
+#: A text with fewer n-grams is too short to be rejected for its score.
+ENOUGH_NGRAMS = 30
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that the corpus labels."""
+    """Keep documents written in one of the languages that the corpus labels, and
+    those with letters that are too short to tell."""
     found = language_of(spark, learn_filters(docs), F.col("doc.text"))
     judged = docs.select(F.struct("*").alias("doc")).withColumn("found", found)
-    return judged.where((F.col("found.lang_pred") != "und") & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
+    return judged.where((F.col("found.lang_pred") != "und") & ((F.col("found.score") >= LEAST_LANGUAGE_SCORE) | (F.col("found.n_grams") < ENOUGH_NGRAMS))).select("doc.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def test_languages(spark, odd_docs):
     assert odd_docs.select(language_id.language_of(spark, nothing, F.col("text")).alias("f")).where("f.lang_pred <> 'und'").count() == 0
 
 
+def test_pipeline_keeps_texts_too_short_to_judge(spark):
+    rows = [(1, words(2, 90), "xx"), (2, "Re.", None), (3, "A.\nAll rights reserved.", None), (4, "12 !!", None), (5, words(3, 90, "opqrstuv"), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2, 3}
+
+
 def test_mix_meets_targets(spark, odd_docs):
     assert mixing.target_sizes({"a": 10, "b": 100, None: 100}) == {"a": 30.0, "b": 72.0, None: 108.0}
     got = mixing.words_taken(odd_docs).collect()

@@ -167,30 +167,32 @@ def learn_filters(docs: DataFrame) -> LanguageFilters:
 
 
 def language_of(spark: SparkSession, filters: LanguageFilters, text: Column) -> Column:
-    """A struct of ``lang_pred`` and ``score`` for a text column.
+    """A struct of ``lang_pred``, ``score`` and ``n_grams`` for a text column.
 
     ``score`` is the share of the text's n-grams that the language's filter
-    holds, from 0 to 1.  A null text, one without any letter, or any text when
+    holds, from 0 to 1, and ``n_grams`` their number.  A null text, one without any letter, or any text when
     no language was learned gets ``und`` and 0.  A text with letters but no
     known n-gram gets the language with the most training text, and 0.
     """
     shared = spark.sparkContext.broadcast(filters)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, n_grams: long>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for texts in batches:
             data, offsets = byte_view(texts)
             if not model.languages:
                 best, score = ["und"] * len(texts), np.zeros(len(texts))
+                total = np.zeros(len(texts), np.int64)
             else:
                 counts, total = model.counts(data, offsets)
                 top = counts.argmax(axis=1)
                 best = [model.languages[i] for i in top]
                 score = counts[np.arange(len(top)), top] / np.maximum(total, 1)
-            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"])
+            parts = [pa.array(best, pa.string()), pa.array(score, pa.float64()), pa.array(total, pa.int64())]
+            yield pa.StructArray.from_arrays(parts, ["lang_pred", "score", "n_grams"])
 
-    unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_grams"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)
 
 
