@@ -21,7 +21,7 @@ def look_up(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     total = groups.agg(F.sum("n")).first()[0] or 0
     is_hot = F.col("n") * MOST_HOT_GROUPS >= total
     hot = F.broadcast(groups.where(is_hot))
-    rest = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(groups.where(~is_hot), keys)
+    rest = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(groups.where(~is_hot).hint("merge"), keys)
     return rows.join(hot, keys).unionByName(rest)
 
 

@@ -41,12 +41,12 @@ def _compress(alive: DataFrame, values: list[str]) -> DataFrame:
         "node", F.col("child").alias("end"), F.lit(1).cast("long").alias("n"), "parent",
         *[(F.col(v) + F.col(f"below_{v}")).alias(v) for v in values], *[f"above_{v}" for v in values],
     )
-    links = links.join(unary.select(F.col("node").alias("end"), F.lit(True).alias("goes_on")), "end", "left").checkpoint()
+    links = links.join(unary.select(F.col("node").alias("end"), F.lit(True).alias("goes_on")).hint("merge"), "end", "left").checkpoint()
     while not links.where("goes_on").isEmpty():
         # A link that goes on skips to the end of the link there, so chains halve.  Such
         # links are equally long, so no two have the same end.
         onward = links.select(F.col("node").alias("end"), F.struct("end", "n", "goes_on", *values).alias("next"))
-        longer = links.where("goes_on").join(onward, "end").withColumns(
+        longer = links.where("goes_on").join(onward.hint("merge"), "end").withColumns(
             {"end": F.col("next.end"), "goes_on": F.col("next.goes_on")} | {c: F.col(c) + F.col(f"next.{c}") for c in ("n", *values)}
         )
         links = links.where("goes_on is null").unionByName(longer.drop("next")).checkpoint()
@@ -62,7 +62,8 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
     Each round first compresses chains of nodes with one child into their lower ends,
     then rakes all leaves into their parents.  Less than half of the nodes are left,
     since each that isn't a leaf has two children or more.  Going back through the
-    rounds, the total of a chain's end completes those of the nodes on the chain.
+    rounds, the total of a chain's end completes those of the nodes on the chain.  Both
+    sides of every join grow with the tree, so none is broadcast through the driver.
     """
     shared_root(tree.sparkSession)
     # What was folded between a node and its parent is kept in its ``above`` sums.
@@ -72,7 +73,7 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         below = alive.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
             F.count("*").alias("n_below"), F.min("node").alias("child"), *[F.sum(f"above_{v}").alias(f"below_{v}") for v in values]
         )
-        alive = alive.join(below, "node", "left").fillna(0, ["n_below"]).checkpoint()
+        alive = alive.join(below.hint("merge"), "node", "left").fillna(0, ["n_below"]).checkpoint()
         links = _compress(alive, values)
         alive = alive.where("n_below <> 1").select("node", "parent", "n_below", *values, *[f"above_{v}" for v in values])
         if not links.isEmpty():
@@ -80,7 +81,7 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
             top = F.struct("parent", *[(F.col(f"above_{v}") + F.col(v)).alias(v) for v in values])
             ends = links.groupBy(F.col("end").alias("node")).agg(F.max_by(top, "n").alias("top"), F.max("n").alias("n")).checkpoint()
             chains.append((links.select("node", "end", *values), ends.select("node", "n")))
-            alive = alive.join(ends.drop("n"), "node", "left").withColumns(
+            alive = alive.join(ends.drop("n").hint("merge"), "node", "left").withColumns(
                 {"parent": F.when(F.col("top").isNull(), F.col("parent")).otherwise(F.col("top.parent"))}
                 | {f"above_{v}": F.coalesce(f"top.{v}", f"above_{v}") for v in values}
             ).drop("top").checkpoint()
@@ -89,11 +90,11 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         given = leaves.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
             *[F.sum(F.col(v) + F.col(f"above_{v}")).alias(f"given_{v}") for v in values]
         )
-        alive = alive.where("n_below > 0").drop("n_below").join(given, "node", "left").withColumns(
+        alive = alive.where("n_below > 0").drop("n_below").join(given.hint("merge"), "node", "left").withColumns(
             {v: F.col(v) + F.coalesce(f"given_{v}", F.lit(0)) for v in values}
         ).drop(*[f"given_{v}" for v in values]).checkpoint()
     for links, ends in reversed(chains):
-        known = ends.join(totals, "node").select(F.col("node").alias("end"), "n", F.struct(*values).alias("total")).checkpoint()
+        known = ends.join(totals.hint("merge"), "node").select(F.col("node").alias("end"), "n", F.struct(*values).alias("total")).checkpoint()
         found = look_up(links, known, ["end"]).select("node", *[(F.col(v) + F.col(f"total.{v}")).alias(v) for v in values])
         totals = totals.union(found).checkpoint()
     return totals
@@ -164,14 +165,14 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
     placed = look_up(turns.select("conv_id", "depth", "prefix"), groups, ["depth", "prefix"]).select("conv_id", "depth", "node", "first_conv").checkpoint()
     # A node's parent is where its smallest member was one turn before.
     parents = placed.select("conv_id", (F.col("depth") + 1).alias("depth"), F.col("node").alias("parent"), F.col("first_conv").alias("parent_conv_id"))
-    tree = nodes.drop("prefix").join(parents, ["conv_id", "depth"], "left").checkpoint()
+    tree = nodes.drop("prefix").join(parents.hint("merge"), ["conv_id", "depth"], "left").checkpoint()
     children = tree.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    tree = tree.join(children, "node", "left").fillna(0, ["n_children"]).withColumns({
+    tree = tree.join(children.hint("merge"), "node", "left").fillna(0, ["n_children"]).withColumns({
         "n_leaves": (F.col("n_children") == 0).cast("long"), "saved_tokens": (F.col("n") - 1) * F.col("size"),
     }).checkpoint()
     totals = subtree_totals(tree, ["n_leaves", "saved_tokens"])
     ends = _ends_sha256(placed.groupBy("conv_id").agg(F.max(F.struct("depth", "node")).alias("last")).select("last.node", "conv_id"))
-    return tree.drop("n_leaves", "saved_tokens").join(totals, "node").join(ends, "node", "left").select(
+    return tree.drop("n_leaves", "saved_tokens").join(totals.hint("merge"), "node").join(ends.hint("merge"), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", F.col("n").alias("n_convs"), "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
