@@ -26,7 +26,7 @@ from tiffin.llm.corpus import byte_view, pieces, read_corpus
 GRAM = 5
 SPACE = 32
 HASHES = 3
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 # An n-gram enters a language's filter if it makes up at least this share of
 # the language's n-grams, so a filter never holds more than 1 / MIN_SHARE of
 # them, however large the corpus is ...
