@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.corpus import read_corpus
+from tiffin.session import shared_root
 
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 16384
@@ -70,9 +71,9 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
 
 @dataclass
 class Packed:
-    """``pieces``: the part of a document in a block (``source_no``, ``block``,
-    ``bucket``, ``start``, ``words``, ``skip`` and the document as struct ``doc``).
-    ``sources``: per source its number, size, target and number of blocks."""
+    """``pieces``: the part of a document in a block (``source_no``, ``source_size``, ``target``,
+    ``bucket``, ``start``, ``block``, ``words``, and ``text`` if the documents have it).  ``sources``:
+    per source its number, size, target and number of blocks."""
 
     pieces: DataFrame
     sources: DataFrame
@@ -80,52 +81,62 @@ class Packed:
     slots: list[float]
 
 
-def pack(docs: DataFrame, block_words: int = BLOCK_WORDS) -> Packed:
-    """Lay the documents of every source out in blocks of ``block_words`` words.
+def sized(docs: DataFrame) -> DataFrame:
+    """Add ``size``, a document's words, and ``mark``, a hash that shuffles documents."""
+    return docs.withColumns({
+        "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"), "mark": F.xxhash64("doc_id", "text"),
+    })
+
+
+def pack(docs: DataFrame, sizes: DataFrame, block_words: int = BLOCK_WORDS) -> Packed:
+    """Lay sized documents of every source out in blocks of ``block_words`` words.
 
     Large sources are laid out in many buckets side by side, by a hash of the
-    document, so a source with a third of all documents is no single task's.
+    document, so a source with a third of all documents is no single task's.  ``sizes``
+    has ``source``, ``size`` and ``mark`` of the same documents and is read several times.
     """
     spark = docs.sparkSession
-    sized = docs.select(
-        F.struct("*").alias("doc"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id", "text").alias("mark"),
-    ).withColumn("source", F.col("doc.source"))
-    counted = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
-    sizes = {r["source"]: r["size"] for r in counted}
-    targets = target_sizes(sizes)
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    counted = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
+    words = {r["source"]: r["size"] for r in counted}
+    targets = target_sizes(words)
+    names = sorted(words, key=lambda s: (s is None, s or ""))
     buckets = {r["source"]: -(-r["docs"] // ROWS_IN_ORDER) for r in counted}
     sources = spark.createDataFrame(
-        [(i, s, sizes[s], targets[s], buckets[s]) for i, s in enumerate(names)],
+        [(i, s, words[s], targets[s], buckets[s]) for i, s in enumerate(names)],
         "source_no int, source string, source_size long, target double, buckets long",
     )
+    named = sources.withColumnRenamed("source", "name")
+    lengths = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).groupBy(
+        "source_no", F.pmod("mark", "buckets").alias("bucket")
+    ).agg(F.ceil(F.sum("size") / block_words).alias("blocks")).checkpoint()
+    earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lengths.select("source_no", "bucket", F.coalesce(F.sum("blocks").over(earlier), F.lit(0)).alias("first_block"))
+    blocks = dict(lengths.groupBy("source_no").agg(F.sum("blocks")).collect())
     placed = (
-        sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+        docs.join(named, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("bucket", F.pmod("mark", "buckets"))
-        .withColumn("end", F.sum("size").over(Window.partitionBy("source_no", "bucket").orderBy("mark", "doc.doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("end", F.sum("size").over(Window.partitionBy("source_no", "bucket").orderBy("mark", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("start", F.col("end") - F.col("size"))
+        .join(offsets, ["source_no", "bucket"])
     )
-    lengths = sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).groupBy(
-        "source_no", F.pmod("mark", "buckets").alias("bucket")
-    ).agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
-    earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = lengths.withColumn("first_block", F.coalesce(F.sum("blocks").over(earlier), F.lit(0)))
-    blocks = dict(lengths.groupBy("source_no").agg(F.sum("blocks")).collect())
+
+    def piece(at: Column, all_words: Column) -> Column:
+        skip = F.greatest(at * block_words - F.col("start"), F.lit(0))
+        count = F.least("end", (at + 1) * block_words) - F.col("start") - skip
+        text = [F.array_join(F.slice(all_words, (skip + 1).cast("int"), count.cast("int")), " ").alias("text")] if "text" in docs.columns else []
+        return F.struct((F.col("first_block") + at).alias("block"), count.alias("words"), *text)
+
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)
-    pieces = (
-        placed.join(offsets.select("source_no", "bucket", "first_block"), ["source_no", "bucket"])
-        .select("source_no", "source_size", "target", "bucket", "start", "end", "size", "doc", "first_block",
-                F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))).alias("at"))
-        .withColumn("skip", F.greatest(F.col("at") * block_words - F.col("start"), F.lit(0)))
-        .withColumn("words", F.least("end", (F.col("at") + 1) * block_words) - F.col("start") - F.col("skip"))
-        .withColumn("block", F.col("first_block") + F.col("at"))
-        .drop("first_block", "at", "end")
-    )
+    found = F.regexp_extract_all("text", F.lit(WORD), F.lit(0)) if "text" in docs.columns else F.lit(None)
+    # One element, so that a text is split once and not once for each block.
+    cut = F.transform(F.array(found), lambda w: F.transform(F.sequence(first, last), lambda at: piece(at, w)))[0]
+    pieces = placed.select(
+        "doc_id", "size", "source_no", "source_size", "target", "bucket", "start", F.explode_outer(F.when(F.col("size") > 0, cut)).alias("piece")
+    ).select("*", "piece.*").drop("piece")
     n_blocks = [blocks.get(i) or 0 for i in range(len(names))]
     # As many slots as give the target with this source's blocks, of which a
     # bucket's last may be short.
-    slots = [targets[s] * n / sizes[s] if n else 0.0 for s, n in zip(names, n_blocks)]
+    slots = [targets[s] * n / words[s] if n else 0.0 for s, n in zip(names, n_blocks)]
     return Packed(pieces, sources, n_blocks, slots)
 
 
@@ -174,10 +185,13 @@ def words_taken(docs: DataFrame) -> DataFrame:
     take from the source) and ``taken`` (words of this document in the mix,
     repeats counted).  A null text has no words.
     """
-    packed = pack(docs.select("doc_id", "text", "source"))
-    uses = deal_slots(docs.sparkSession, packed).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+    shared_root(docs.sparkSession)
+    sizes = sized(docs.select("doc_id", "text", "source")).drop("text").checkpoint()
+    packed = pack(sizes, sizes)
+    # Spark takes the slots for a tiny table, but they grow with the documents.
+    uses = deal_slots(docs.sparkSession, packed).groupBy("source_no", "block").agg(F.count("*").alias("uses")).hint("merge")
     return (
-        packed.pieces.select("*", "doc.doc_id").drop("doc").join(uses, ["source_no", "block"], "left")
+        packed.pieces.join(uses, ["source_no", "block"], "left")
         .withColumn("taken", F.coalesce(F.col("words") * F.col("uses"), F.lit(0)))
         .groupBy("source_no", "bucket", "start", F.when(F.col("size") == 0, F.monotonically_increasing_id()).alias("empty"))
         .agg(*[F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")], F.sum("taken").alias("taken"))
@@ -189,14 +203,13 @@ def mixed_blocks(docs: DataFrame) -> DataFrame:
     """The mix itself: one row per slot with ``shard``, ``slot``, ``source``,
     ``doc_ids`` (documents with words in it), ``n_words`` and ``text``, words
     joined by single spaces."""
-    packed = pack(docs.select("doc_id", "text", "source"))
-    words: Column = F.slice(F.regexp_extract_all(F.col("doc.text"), F.lit(WORD), F.lit(0)), (F.col("skip") + 1).cast("int"), F.col("words").cast("int"))
-    parts = packed.pieces.where(F.col("size") > 0).select(
-        "source_no", "block", "words", F.struct("start", F.col("doc.doc_id").alias("doc_id"), F.array_join(words, " ").alias("text")).alias("part")
-    )
+    shared_root(docs.sparkSession)
+    docs = sized(docs.select("doc_id", "text", "source"))
+    packed = pack(docs, docs.select("source", "size", "mark").checkpoint())
+    parts = packed.pieces.where(F.col("size") > 0).select("source_no", "block", "words", F.struct("start", "doc_id", "text").alias("part"))
     blocks = parts.groupBy("source_no", "block").agg(F.sum("words").alias("n_words"), F.sort_array(F.collect_list("part")).alias("parts"))
     return (
-        deal_slots(docs.sparkSession, packed).join(blocks, ["source_no", "block"])
+        deal_slots(docs.sparkSession, packed).hint("merge").join(blocks, ["source_no", "block"])
         .join(packed.sources.select("source_no", "source"), "source_no")
         .select("shard", "slot", "source", F.array_distinct("parts.doc_id").alias("doc_ids"), "n_words", F.array_join("parts.text", " ").alias("text"))
     )
