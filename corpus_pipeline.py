@@ -43,14 +43,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir
     """Keep the document with the smallest id of each near-duplicate group.
 
     Documents without an id come last.  Of rows that are equal in all columns, one stays."""
-    row = F.xxhash64(*docs.columns)
-    place = F.struct(F.isnull("doc_id").alias("last"), "doc_id", row.alias("row"))
-    groups = near_duplicate_groups(docs.select(place.alias("doc_id"), "text"))
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(*docs.columns).alias("row"))
+    place = F.struct(F.isnull("doc.doc_id").alias("last"), "doc.doc_id", "row")
+    groups = near_duplicate_groups(keyed.select(place.alias("doc_id"), "doc.text"))
     first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id.row").alias("row")).agg(F.count("*").alias("n")).checkpoint()
-    keyed = docs.withColumn("row", row)
     # Only rows that repeat are shuffled with their texts.
     repeated = keyed.join(first.where("n > 1"), "row", "left_semi").dropDuplicates(["row"])
-    return keyed.join(first.where("n = 1"), "row", "left_semi").union(repeated).drop("row")
+    return keyed.join(first.where("n = 1"), "row", "left_semi").union(repeated).select("doc.*")
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
