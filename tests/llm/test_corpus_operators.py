@@ -200,6 +200,29 @@ def test_simhash_groups(spark, odd_docs):
     assert {(1, 1), (2, 2), (3, 2), (8, 2)} <= got
 
 
+def test_near_duplicates_keep_a_column_named_row(spark):
+    docs = spark.createDataFrame([(1, words(41, 90), "a"), (2, words(41, 90), "b")], "doc_id long, text string, row string")
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.remove_repeated_lines):
+        assert [tuple(r) for r in stage(spark, docs, "").collect()] == [(1, words(41, 90), "a")]
+
+
+def test_secret_scan_without_findings(spark):
+    nothing = spark.createDataFrame([], "text string, is_secret boolean")
+    assert secret_scan.train(nothing, secret_scan.dictionary(nothing)) is None
+    # The password is made up for the test.
+    docs = spark.createDataFrame([(1, "pwd=hunter2"), (2, None)], "doc_id long, text string")
+    assert [(r["doc_id"], r["score"], r["is_secret"]) for r in secret_scan.scan(docs, None, secret_scan.dictionary(docs)).collect()] == [(1, 1.0, True)]
+
+
+def test_line_similarity(spark):
+    r = random.Random(6)
+    lines = ["".join(r.choices("abü\U0001F600 ", k=r.choice([1, 7, 8, 9, 300]))) for _ in range(200)]
+    pairs = [(a, a if r.random() < 0.3 else a[: len(a) // 2] + "x" + a[len(a) // 2 :]) for a in lines]
+    shingles = lambda t: {t[i : i + 8] for i in range(max(1, len(t) - 7))}
+    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", line_dedup.line_similarity("a", "b").alias("s")).collect()
+    assert all(abs(x["s"] - len(shingles(x["a"]) & shingles(x["b"])) / len(shingles(x["a"]) | shingles(x["b"]))) < 1e-12 for x in got)
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     text, own = words(41, 90), words(42, 90, "opqrstuv")
     rows = [(None, text), (4, text), (4, text), (7, text), (None, own), (None, own), (9, words(43, 90, "klmnwxyz"))]

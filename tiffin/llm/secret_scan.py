@@ -106,14 +106,16 @@ def measured(found: DataFrame, known: DataFrame) -> DataFrame:
     })
 
 
-def train(findings: DataFrame, known: DataFrame, seed: int = 7) -> PipelineModel:
+def train(findings: DataFrame, known: DataFrame, seed: int = 7) -> PipelineModel | None:
     """Train the forest on labelled findings: ``text`` with the finding in its
     surroundings, and ``is_secret``.  Of more than ``MOST_FINDINGS`` a random part
-    is used."""
+    is used.  Without a candidate of each kind there is nothing to learn and no model."""
     labelled = findings.where("text is not null and is_secret is not null").select("text", "is_secret")
     share = min(1.0, MOST_FINDINGS / max(1, labelled.count()))
     rows = measured(candidates(labelled.sample(share, seed) if share < 1 else labelled), known)
     rows = rows.withColumn("label", F.col("row.is_secret").cast("double"))
+    if rows.select("label").distinct().count() < 2:
+        return None
     return Pipeline(stages=[
         HashingTF(inputCol="around", outputCol="neighbours", numFeatures=NEIGHBOUR_SLOTS, binary=True),
         VectorAssembler(inputCols=[*MEASURES, "neighbours"], outputCol="features"),
@@ -121,15 +123,17 @@ def train(findings: DataFrame, known: DataFrame, seed: int = 7) -> PipelineModel
     ]).fit(rows)
 
 
-def scan(docs: DataFrame, model: PipelineModel, known: DataFrame) -> DataFrame:
+def scan(docs: DataFrame, model: PipelineModel | None, known: DataFrame) -> DataFrame:
     """Judge every candidate in documents (``doc_id``, ``text``).
 
     One row per candidate: ``doc_id``, ``word_no``, ``length``, ``sha256`` of the
     candidate (the secret itself isn't repeated), ``score`` from 0 to 1 and
-    ``is_secret``.  Null and empty texts have no candidates.
+    ``is_secret``.  Null and empty texts have no candidates.  Without a model every
+    candidate counts as a secret, with score 1.
     """
-    judged = model.transform(measured(candidates(docs.select("doc_id", "text")), known))
-    score = F.element_at(vector_to_array("probability"), 2)
+    judged = measured(candidates(docs.select("doc_id", "text")), known)
+    score = F.element_at(vector_to_array("probability"), 2) if model else F.lit(1.0)
+    judged = model.transform(judged) if model else judged
     return judged.select(
         "row.doc_id", "word_no", F.col("length").cast("int").alias("length"), F.sha2("candidate", 256).alias("sha256"),
         score.alias("score"), (score >= 0.5).alias("is_secret"),
