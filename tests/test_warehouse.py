@@ -8,8 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tiffin.plans import refresh, warehouse
-from tiffin.sources import files, tables
+from tiffin.plans import refresh, source_gate, warehouse
+from tiffin.sources import files, storage, tables
 from tiffin.spec import ORDER_DETAIL
 
 
@@ -275,14 +275,21 @@ def test_refresh_follows_corrected_sources_and_survives_a_stop(spark, sf0001, sc
     assert prices() == {1}
     monkeypatch.setattr(refresh.warehouse, "build_order_detail_new", whole)
     assert set(run().values()) == {"published"} and prices() == {2}
-    assert spark.read.parquet(f"{root}/runs/day/attempt-2/checks/repeated_keys").columns == ["table_name", "id", "row_count"]
+    recorded = {r["check_name"]: r for r in spark.read.parquet(f"{root}/runs/day/attempt-2/checks/sources").collect()}
+    repeated = tables.orders(spark, source).groupBy("id").count().where("count > 1").count()
+    assert recorded["order_detail_repeated_ids"]["actual"] == repeated and recorded["order_detail_rows"]["passed"]
     # Queries over another source leave the published tables alone.
     refresh.catalog_sql_scan(spark, sf0001).collect()
     refresh.warehouse_catalog_publish(spark, sf0001).collect()
     assert prices() == {2}
-    # An empty source stops the run before anything is landed.
+    # With the expected rows stated, an empty source stops the run before anything is landed.
     tables.orders(spark, sf0001).limit(0).write.mode("overwrite").parquet(f"{source}/order_detail.parquet")
-    assert run()["order_detail"] == "failed" and prices() == {2}
+    checks = source_gate.source_expectations({"order_detail": 5})
+    stopped = refresh.refresh(spark, source, root, "day", "tiffin_recover", retry_delay_seconds=0, source_checks=checks).collect()
+    assert {r["artifact"]: r["state"] for r in stopped}["order_detail"] == "failed" and prices() == {2}
+    assert not storage.exists(spark, f"{root}/runs/day/attempt-3/landing")
+    # Without, the tables are empty like their source.
+    assert set(run().values()) == {"published"} and prices() == set()
 
 
 def test_landing_keeps_the_empty_marker(spark, scratch):

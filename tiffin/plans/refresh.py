@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.operators.quality import QualityGateError, key_violations, raise_on_failures, row_count_results, sql_expectations
+from tiffin.operators.quality import QualityGateError, raise_on_failures, row_count_results
 from tiffin.plans import warehouse
 from tiffin.plans.reports import (
     COOKING_REPORT_FILE,
@@ -38,6 +38,7 @@ from tiffin.plans.reports import (
     discount_by_category,
     orders_by_cooking_bin,
 )
+from tiffin.plans.source_gate import Expectation, check_sources, source_expectations
 from tiffin.session import run_folder
 from tiffin.sources import catalog, files, storage, tables
 from tiffin.spec import (
@@ -253,13 +254,6 @@ def with_retry(step: Callable[[], object], retries: int = 1, delay_seconds: floa
             time.sleep(delay_seconds)
 
 
-#: What the sources must answer before anything is landed from them.
-SOURCE_EXPECTATIONS = {
-    "SELECT count(*) > 0 FROM source_order_detail": True,
-    "SELECT count(*) > 0 FROM source_restaurant_detail": True,
-}
-
-
 def attempt_folder(spark: SparkSession, source_dir: str, run: str) -> str:
     """The folder of the run's last attempt if that was interrupted and the source
     files are still the same; otherwise a new one."""
@@ -284,17 +278,16 @@ def refresh(
     database: str = DATABASE,
     expected: dict[str, int] | None = None,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
-    source_expectations: dict[str, object] = SOURCE_EXPECTATIONS,
+    source_checks: list[Expectation] | None = None,
 ) -> DataFrame:
     """Rebuild, gate and publish all four tables and both reports.
 
     ``run_id`` names the run (default: today's date).  Running the same id again
     goes on after the last finished step if the run was interrupted and the source
-    files are unchanged, and starts afresh otherwise.  ``source_expectations`` are
-    queries over ``source_order_detail`` and ``source_restaurant_detail`` with their
-    expected answers.  Returns one row per artifact with the rows published and its
+    files are unchanged, and starts afresh otherwise.  ``source_checks`` are evaluated
+    first (default: row counts, and repeated ids, which don't block); if a blocking one
+    fails, nothing is extracted.  Returns one row per artifact with the rows published and its
     state: published, failed, or skipped because something before it failed.
-    Repeated and NULL ids are recorded under ``checks/repeated_keys`` and published.
     """
     run_id = run_id or date.today().strftime("%Y%m%d")
     run = attempt_folder(spark, source_dir, f"{warehouse_root}/runs/{run_id}")
@@ -317,13 +310,10 @@ def refresh(
             state.update({a: ("failed", None) for a in artifacts})
             return False
 
-    def check_sources() -> None:
-        for name in (ORDER_SOURCE.name, RESTAURANT_SOURCE.name):
-            tables.read_source(spark, source_dir, name).createOrReplaceTempView(f"source_{name}")
-        results = record_results(sql_expectations(spark, source_expectations), f"{run}/checks/sources")
-        raise_on_failures(results, "source check", "check_name")
+    def run_source_checks() -> None:
+        check_sources(spark, source_dir, source_expectations() if source_checks is None else source_checks, f"{run}/checks/sources")
 
-    if not step("sources", [ORDER_SOURCE.name, RESTAURANT_SOURCE.name], check_sources):
+    if not step("sources", [ORDER_SOURCE.name, RESTAURANT_SOURCE.name], run_source_checks):
         return outcome()
 
     def build(name: str, table: Callable, enriched: Callable) -> bool:
@@ -345,12 +335,6 @@ def refresh(
         return outcome()
 
     def record_checks() -> None:
-        repeated = [
-            key_violations(files.parquet_partitioned_scan(spark, paths[name], WAREHOUSE[name]).select("id"), ["id"])
-            .select(F.lit(name).alias("table_name"), "id", "row_count")
-            for name in (ORDER_SOURCE.name, RESTAURANT_SOURCE.name)
-        ]
-        record_results(repeated[0].union(repeated[1]), f"{run}/checks/repeated_keys")
         want = expected or default_expectations(spark, source_dir)
         record_results(count_gate_results(spark, paths, want), f"{run}/checks/count_gate")
 

@@ -30,10 +30,11 @@ SNAPSHOT_LABEL = "latest"
 
 
 # ------------------------------------------------------------- typing rules
-def typed_orders(raw: DataFrame) -> DataFrame:
+def typed_orders(raw: DataFrame, *kept: str) -> DataFrame:
     """Type order rows (text or source-typed) into the fact's columns and add
     ``dt``, the order day as yyyyMMdd (NULL when the time is NULL).  Bad values
-    become NULL; the discount is read as a double and narrowed to 32-bit."""
+    become NULL; the discount is read as a double and narrowed to 32-bit.  The ``kept``
+    columns stay as they are."""
     ts = F.col("order_created_timestamp").try_cast("timestamp_ntz")
     return raw.select(
         ts.alias("order_created_timestamp"),
@@ -45,10 +46,11 @@ def typed_orders(raw: DataFrame) -> DataFrame:
         F.col("user_id").cast("string").alias("user_id"),
         F.col("restaurant_id").cast("string").alias("restaurant_id"),
         day_key(ts).alias("dt"),
+        *kept,
     )
 
 
-def typed_restaurants(raw: DataFrame) -> DataFrame:
+def typed_restaurants(raw: DataFrame, *kept: str) -> DataFrame:
     """Type restaurant rows into the snapshot's columns; coordinates become
     decimal(11,8) (NULL when NaN or 1000 or more), ``dt`` is ``latest``."""
     return raw.select(
@@ -59,6 +61,7 @@ def typed_restaurants(raw: DataFrame) -> DataFrame:
         to_coordinate(F.col("latitude").try_cast("double")).alias("latitude"),
         to_coordinate(F.col("longitude").try_cast("double")).alias("longitude"),
         F.lit(SNAPSHOT_LABEL).alias("dt"),
+        *kept,
     )
 
 

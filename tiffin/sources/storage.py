@@ -61,6 +61,12 @@ def list_files(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.getPath().getName().startswith(prefix))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files and folders that match a pattern."""
+    p, fs = hadoop_path(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(p) or [])
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     p, fs = hadoop_path(spark, path)
     out = fs.create(p, True)
