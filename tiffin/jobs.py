@@ -6,7 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans import analytics, audits, extract, models, refresh, reports, warehouse
+from tiffin.plans import (
+    analytics, audits, competitors, customers, drift, extract, forecast, history, incremental, models, refresh, reports,
+    source_gate, warehouse,
+)
 from tiffin.streaming import events, landing
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -19,7 +22,11 @@ JOBS: dict[str, Job] = {
         warehouse.order_detail_new_build, warehouse.restaurant_detail_new_build, warehouse.partition_audit,
         warehouse.discount_null_counts, warehouse.null_discount_orders, warehouse.table_preview,
         refresh.warehouse_count_gate, refresh.warehouse_catalog_publish, refresh.catalog_sql_scan,
-        refresh.daily_full_refresh,
+        refresh.daily_full_refresh, source_gate.source_quality_gate, incremental.daily_incremental_refresh,
+        drift.report_drift_check,
+        history.late_order_backfill_audit, history.restaurant_scd_history, history.order_restaurant_as_of,
+        forecast.order_demand_forecast, forecast.category_order_breaks, competitors.nearest_competitors,
+        customers.rolling_active_customers, customers.restaurants_ordered_together,
         audits.primary_key_check, audits.order_exact_duplicates, audits.order_conflicting_versions,
         audits.order_dedup_clean, audits.restaurants_without_orders, audits.orphan_orders_audit,
         audits.order_restaurant_enriched, audits.column_profile, audits.cooking_bin_gap_audit,
