@@ -10,7 +10,7 @@ from tiffin.plans import (
     analytics, audits, competitors, customers, drift, extract, forecast, history, incremental, models, refresh, reports,
     source_gate, warehouse,
 )
-from tiffin.streaming import events, landing
+from tiffin.streaming import events, landing, matching
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -48,5 +48,6 @@ JOBS: dict[str, Job] = {
         events.status_event_dedup, events.order_status_upsert, events.delivery_duration_stream,
         events.status_counts_by_window, events.windowed_counts_with_watermark, events.restaurant_hourly_activity,
         events.late_event_report, events.driver_activity_sessions, events.event_order_reconciliation,
+        matching.order_event_match_stream,
     )
 }
