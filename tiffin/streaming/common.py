@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +47,25 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which custom state needs."""
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
+
+
+#: A keyed table is compacted after this many micro-batches.
+COMPACT_EVERY = 20
+
+
 class KeyedTable:
     """A table with one row per key, upserted from micro-batches (merge on
     read).
@@ -70,6 +92,8 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         batch.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id:012d}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.compact(batch.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         bases = self._listing(spark, "base", "upto=")
