@@ -123,11 +123,39 @@ def test_nothing_to_load(spark, source):
 @pytest.mark.parametrize("data", ["sf001", "odd"])
 def test_jobs_match_their_sql(spark, data, request):
     folder = request.getfixturevalue(data)
-    for job, sql in ((incremental.daily_incremental_refresh, incremental.DAILY_INCREMENTAL_REFRESH_SQL), (source_gate.source_quality_gate, source_gate.SOURCE_QUALITY_GATE_SQL)):
+    for job, sql in ((incremental.daily_incremental_refresh, incremental.DAILY_INCREMENTAL_REFRESH_SQL), (source_gate.source_quality_gate, source_gate.SOURCE_QUALITY_GATE_SQL), (incremental.inactive_customer_erasure, incremental.INACTIVE_CUSTOMER_ERASURE_SQL)):
         same, message = compare(job(spark, folder), duck(folder), sql)
         assert same, message
 
 
+def test_erasure_keeps_all_orders(spark, scratch, monkeypatch):
+    users = [("gone", 0), ("gone", None), ("edge", 10), ("stays", 0), ("stays", 50), ("Gone", 100), (None, 0), ("no time", None)]
+    orders = [(*order(str(i), day)[:6], user, "R1") for i, (user, day) in enumerate([*users, ("gone", 0)])]
+    spark.createDataFrame(orders, ORDER_SOURCE.schema).write.parquet(f"{scratch}/order_detail.parquet")
+    spark.createDataFrame([], RESTAURANT_SOURCE.schema).write.parquet(f"{scratch}/restaurant_detail.parquet")
+    root = f"{scratch}/warehouse"
+    incremental.first_load(spark, root, scratch)
+    before, parts = contents(spark, root), incremental.published_parts(spark, root)
+    for module, name in ((incremental, "_write"), (incremental, "_publish")):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(module, name, lambda *args: 1 / 0)
+            incremental.erase_inactive_customers(spark, root)
+        assert contents(spark, root) == before
+    left_over = incremental.erase_inactive_customers(spark, root)
+    for name in incremental.ORDER_TABLES:
+        found = Counter((r["id"], r["user_id"], r["price"]) for r in incremental.published_table(spark, root, name).collect())
+        assert found == Counter((o[4], None if o[6] == "gone" else o[6], o[2]) for o in orders)
+    after = contents(spark, root)
+    assert all(after[name] == before[name] for name in incremental.REPORTS)
+    # Days without inactive customers keep their files; replaced ones are named for removal.
+    now = {p["path"] for p in incremental.published_parts(spark, root)}
+    replaced = {p["path"] for p in parts} - now
+    assert {p["dt"] for p in parts if p["path"] in replaced} == {"20210101", None} and replaced <= set(left_over) and not now & set(left_over)
+    published = incremental.published_parts(spark, root)
+    incremental.erase_inactive_customers(spark, root)
+    assert incremental.published_parts(spark, root) == published
+
+
 def test_source_gate_names_every_blocking_failure(spark, source):
     checks = [
         *source_gate.source_expectations({"order_detail": 6, "restaurant_detail": 3}),

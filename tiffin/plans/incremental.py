@@ -40,6 +40,11 @@ BRANCHES: list[tuple[TableSpec, TableSpec, Callable, str, Callable]] = [
     (RESTAURANT_DETAIL, RESTAURANT_SOURCE, warehouse.typed_restaurants, "restaurant_detail_new", warehouse.with_cooking_bin),
 ]
 
+#: Tables that hold customer ids.
+ORDER_TABLES = [ORDER_DETAIL.name, "order_detail_new"]
+#: Days without an order after which a customer is inactive.
+INACTIVE_DAYS = 90
+
 
 def published_parts(spark: SparkSession, root: str) -> list[Row]:
     """The published versions: one row per table and day, and one per report."""
@@ -171,6 +176,60 @@ def daily_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     return published_table(spark, root, ORDER_DETAIL.name)
 
 
+def unpublished_versions(spark: SparkSession, root: str) -> list[str]:
+    """Versions of order days that are no longer, or not yet, published."""
+    published = {part["path"] for part in published_parts(spark, root)}
+    found = [path for name in ORDER_TABLES for path in storage.matching(spark, f"{root}/{name}/dt=*/version=*")]
+    return [path for path in found if path not in published]
+
+
+def erase_inactive_customers(spark: SparkSession, root: str, days: int = INACTIVE_DAYS) -> list[str]:
+    """Publish the orders without the ids of customers who stopped ordering.
+
+    A customer is inactive if their last order is more than ``days`` older than the newest
+    one of all; customers without any order time are not.  Their orders stay, so all
+    figures and reports do, too.  Only days with such orders are written anew, and they
+    are published together after a check that no erased id is left.
+
+    Returns the folders that still hold erased ids or may do so: all versions that aren't
+    published.  Nothing is deleted here; remove them once no reader uses them.
+    """
+    current, version = published_parts(spark, root), uuid.uuid4().hex[:12]
+    orders = _read(spark, root, ORDER_DETAIL.name, current)
+    newest = orders.agg(F.max("order_created_timestamp")).first()[0]
+    last = orders.where("user_id is not null").groupBy("user_id").agg(F.max("order_created_timestamp").alias("last"))
+    too_early = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL '{days}' DAY")
+    inactive = last.where(F.col("last") < too_early).select("user_id", F.lit(True).alias("inactive")).checkpoint()
+    parts, failed = current, []
+    for name in ORDER_TABLES:
+        touched = _read(spark, root, name, current).join(inactive, "user_id", "left_semi").select("dt").distinct()
+        found = {row["dt"] for row in touched.collect()}
+        old = [part for part in current if part["name"] == name and part["dt"] in found]
+        if not old:
+            continue
+        rows = _read(spark, root, name, old)
+        erased = rows.join(inactive, "user_id", "left").withColumn("user_id", F.when(F.col("inactive").isNull(), F.col("user_id")))
+        written = _write(erased.select(*rows.columns), root, name, version)
+        left = _read(spark, root, name, written).join(inactive, "user_id", "left_semi")
+        if {p["dt"]: p["row_count"] for p in written} != {p["dt"]: p["row_count"] for p in old} or not left.isEmpty():
+            failed.append(name)
+        parts = [part for part in parts if part not in old] + written
+    if failed:
+        raise QualityGateError("customer erasure", failed)
+    if parts != current:
+        _publish(spark, root, parts)
+    return unpublished_versions(spark, root)
+
+
+def inactive_customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the warehouse up to date, erase inactive customers, and return the order fact."""
+    root = run_folder(spark, "inactive_customer_erasure")
+    first_load(spark, root, source_dir)
+    apply_extracts(spark, root, tables.order_extracts(spark, source_dir), tables.restaurant_extracts(spark, source_dir))
+    erase_inactive_customers(spark, root)
+    return published_table(spark, root, ORDER_DETAIL.name)
+
+
 DAILY_INCREMENTAL_REFRESH_SQL = """
 WITH o AS (SELECT order_created_timestamp, status, price, discount, id, driver_id, user_id, restaurant_id FROM order_detail
            WHERE id IS NULL OR id NOT IN (SELECT id FROM order_extracts WHERE id IS NOT NULL)
@@ -182,3 +241,10 @@ SELECT order_created_timestamp, status, price, CAST(discount AS FLOAT) AS discou
        strftime(order_created_timestamp, '%Y%m%d') AS dt
 FROM o
 """
+
+INACTIVE_CUSTOMER_ERASURE_SQL = f"""
+WITH fact AS ({DAILY_INCREMENTAL_REFRESH_SQL}),
+     inactive AS (SELECT user_id FROM fact WHERE user_id IS NOT NULL GROUP BY user_id
+                  HAVING max(order_created_timestamp) < (SELECT max(order_created_timestamp) FROM fact) - INTERVAL {INACTIVE_DAYS} DAY)
+SELECT * REPLACE (CASE WHEN user_id NOT IN (SELECT user_id FROM inactive) THEN user_id END AS user_id) FROM fact
+"""
