@@ -249,7 +249,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     runs = docs.where(F.octet_length("text") >= LENGTH).select("row", "text").mapInArrow(find_runs, _RUN)
     shared = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    runs = runs.join(shared, "key").checkpoint()
+    # Written first, the keys leave the join free to split a key that very many runs share.
+    runs = runs.join(shared.checkpoint(), "key").checkpoint()
     kinds = runs.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last", "anchor")).alias("run"))
     whole = runs.join(kinds.where("n > 1").select("key", "whole"), ["key", "whole"]).select("row", "first", "last")
     mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
