@@ -243,6 +243,31 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_urls_beyond_the_rules(spark):
+    # Made-up hosts and paths: the rules decide two hosts, the models the third.
+    kinds = {"good": ["recipes", "garden", "history", "library", "science"], "bad": ["casino", "jackpot", "free-pills", "xxx-bets", "winbig"]}
+    r = np.random.default_rng(5)
+    path = lambda kind: "/".join([*r.choice(kinds[kind], 2), str(r.integers(1000))])
+    urls = [f"http://{host}/{path(kind)}" for host, kind in (("a.net", "good"), ("b.net", "bad")) for _ in range(150)]
+    kinds_of = ["good", "bad"] * 100
+    urls += [f"http://c.net/{path(kind)}" for kind in kinds_of]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {"a.net/": "allow", "b.net/": "block"})
+    found = {x["page_id"]: x["verdict"] for x in got.where("rule is null").collect()}
+    right = sum(found[i] == ("allow" if kind == "good" else "block") for i, kind in enumerate(kinds_of, 300))
+    assert len(found) == 200 and right >= 190
+
+
+def test_repeats_just_above_and_below_the_length(spark):
+    r = np.random.default_rng(6)
+    own = lambda n: "".join(r.choice(list("abcdefgh "), n))
+    short, exact, longer = own(399), own(400), own(450)
+    texts = [f"{own(500)}<{passage}>{own(300)}" for passage in (short, exact, longer) for _ in range(2)]
+    # The marks around a passage differ, so no longer string is shared.
+    texts = [text.replace("<", "<[("[i % 2]).replace(">", ">])"[i % 2]) for i, text in enumerate(texts)]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {x["doc_id"]: (x["n_removed"], x["n_spans"]) for x in got} == {0: (0, 0), 1: (0, 0), 2: (400, 1), 3: (400, 1), 4: (450, 1), 5: (450, 1)}
+
+
 def test_top_k_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "QUERIES_AT_ONCE", 3)
     r = np.random.default_rng(3)

@@ -1,10 +1,10 @@
 """Filtering URLs by rules, and by a character language model beyond them.
 
 Rules name a host and the start of a path and allow or block what lies under them.
-The URLs that a rule decides are the examples from which two character models
+The URLs that a rule decides are examples.  From most of them two character models
 learn: one of accepted and one of rejected URLs.  A URL that no rule fits is judged
 by the difference of its log-likelihoods under the two, per character, against a
-threshold calibrated on the examples.
+threshold calibrated on the examples that the models have not seen.
 
 Both models are of variable order: the estimate for a character after a context is
 smoothed with the estimate after the context without its first character, down to
@@ -30,6 +30,8 @@ SMOOTHING = 4.0
 #: The probability of a character never seen.
 UNSEEN = 1.0 / 1024
 SCORE_STEP = 0.01
+#: One example in this many is kept from the models, to calibrate the threshold.
+HELD_OUT = 5
 
 
 def url_host(url: Column) -> Column:
@@ -94,18 +96,23 @@ def _ratios(grams: DataFrame, orders: list) -> DataFrame:
 
 def _threshold(scored: DataFrame) -> float:
     """The score that splits accepted from rejected examples with the least error,
-    both kinds weighing the same; in the middle if several do."""
-    steps = scored.where("accepted is not null").groupBy(F.floor(F.col("score") / SCORE_STEP).alias("step")).agg(
-        F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")
+    both kinds weighing the same; in the middle if several do.
+
+    Examples that were held out decide, if there are any of both kinds, else all."""
+    accepted, unseen = F.col("accepted"), F.col("held_out")
+    counted = scored.where("accepted is not null").groupBy(F.floor(F.col("score") / SCORE_STEP).alias("step")).agg(
+        F.count_if(accepted & unseen), F.count_if(~accepted & unseen), F.count_if(accepted), F.count_if(~accepted)
     ).orderBy("step").collect()
-    all_good, all_bad = sum(r["good"] for r in steps), sum(r["bad"] for r in steps)
+    steps = [(step, good, bad) for step, good, bad, _, _ in counted if good or bad]
+    if not any(good for _, good, _ in steps) or not any(bad for _, _, bad in steps):
+        steps = [(step, good, bad) for step, _, _, good, bad in counted]
+    all_good, all_bad = sum(good for _, good, _ in steps), sum(bad for _, _, bad in steps)
     if not all_good or not all_bad:
         return float("-inf") if all_good or not all_bad else float("inf")
-    best, good, bad = [], 0, 0
-    for row, after in zip(steps, steps[1:]):
-        good, bad = good + row["good"], bad + row["bad"]
-        error = good / all_good + 1 - bad / all_bad
-        best.append((error, (row["step"] + 1 + after["step"]) / 2 * SCORE_STEP))
+    best, below_good, below_bad = [], 0, 0
+    for (step, good, bad), (after, _, _) in zip(steps, steps[1:]):
+        below_good, below_bad = below_good + good, below_bad + bad
+        best.append((below_good / all_good + 1 - below_bad / all_bad, (step + 1 + after) / 2 * SCORE_STEP))
     least = min((e for e, _ in best), default=1.0)
     cuts = [cut for e, cut in best if e == least]
     return cuts[len(cuts) // 2] if cuts else 0.0
@@ -125,14 +132,17 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     judged = urls.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     allowed = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "allow"])
     # Equal host and path get equal scores, so each is scored once.
-    texts = judged.groupBy("host", "path", "rule").count().select(F.concat("host", "path").alias("text"), allowed.alias("accepted"), "host", "path").checkpoint()
-    orders = _model(texts.where("accepted is not null"))
+    texts = judged.groupBy("host", "path", "rule").count().select(F.concat("host", "path").alias("text"), allowed.alias("accepted"), "host", "path")
+    texts = texts.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).checkpoint()
+    orders = _model(texts.where("accepted is not null and not held_out"))
     grams = _sequences(texts)
     ratios = _ratios(grams.select("gram").distinct(), orders)
-    scores = grams.join(ratios, "gram").groupBy("host", "path").agg(F.first("accepted").alias("accepted"), F.avg("ratio").alias("score")).checkpoint()
+    scores = grams.join(ratios, "gram").groupBy("host", "path").agg(
+        F.first("accepted").alias("accepted"), F.first("held_out").alias("held_out"), F.avg("ratio").alias("score")
+    ).checkpoint()
     limit = _threshold(scores)
     verdict = F.when(F.coalesce(allowed, F.col("score") >= limit), "allow").otherwise("block")
-    return judged.join(scores.drop("accepted"), ["host", "path"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    return judged.join(scores.drop("accepted", "held_out"), ["host", "path"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
 def page_url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
