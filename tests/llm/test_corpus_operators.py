@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tiffin.llm import decontamination, language_id, line_dedup, mixing, secret_scan, simhash, suffix_dedup, topk_search, url_filter, warc
+from tiffin.operators.graph import connected_components
 
 DOC = "doc_id long, text string, lang string, source string, lang_pred string"
 
@@ -104,6 +105,25 @@ def test_similar_lines_among_many_of_one_template(spark):
     assert sum(find(a) == find(b) for a, b in expected) >= 0.99 * len(expected) >= 290
 
 
+def test_lines_of_one_bucket_are_not_joined_in_pairs(spark, monkeypatch):
+    # Made-up lines: all share their start, and most pairs are a little too different.
+    start = words(31, 14)
+    made = [f"{start} {words(i + 100, 8)}" for i in range(150)]
+    lines = spark.createDataFrame([(line,) for one in made for line in (one, one[:-3] + "xyz")], "line string").select(F.xxhash64("line").alias("key"), "line")
+    joined, compared = [], line_dedup._compared
+    monkeypatch.setattr(line_dedup, "_compared", lambda pairs, texts: joined.append(pairs.count()) or compared(pairs, texts))
+
+    def groups():
+        found = connected_components(line_dedup._links(lines), "key", "head")
+        return {frozenset(r["nodes"]) for r in found.groupBy("component").agg(F.collect_set("node").alias("nodes")).collect()}
+
+    whole = groups()
+    assert 0 < sum(joined) <= line_dedup.BANDS * 300
+    # Blocks change nothing.
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 40)
+    assert whole and groups() == whole
+
+
 def test_benchmark_hits(spark, odd_docs):
     item, short = words(2, 14), "zzz yyy"
     bench = spark.createDataFrame([(1, item), (2, short), (3, None), (None, "qq"), (4, "")], "item_id long, text string")
