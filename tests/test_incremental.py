@@ -156,6 +156,19 @@ def test_erasure_keeps_all_orders(spark, scratch, monkeypatch):
     assert incremental.published_parts(spark, root) == published
 
 
+def test_erasure_of_few_customers_moves_no_orders(spark, scratch, monkeypatch):
+    orders = [(*order(str(i), day)[:6], user, "R1") for i, (user, day) in enumerate([("gone", 0), ("stays", 0), ("stays", 100)])]
+    rows = spark.createDataFrame(orders, ORDER_SOURCE.schema)
+    rows.write.parquet(f"{scratch}/order_detail.parquet")
+    spark.createDataFrame([], RESTAURANT_SOURCE.schema).write.parquet(f"{scratch}/restaurant_detail.parquet")
+    incremental.first_load(spark, f"{scratch}/warehouse", scratch)
+    hints, hint = [], type(rows).hint
+    monkeypatch.setattr(type(rows), "hint", lambda self, name, *args: hints.append(name) or hint(self, name, *args))
+    incremental.erase_inactive_customers(spark, f"{scratch}/warehouse")
+    assert "rebalance" not in hints
+    assert {r["user_id"] for r in incremental.published_table(spark, f"{scratch}/warehouse", "order_detail_new").collect()} == {None, "stays"}
+
+
 def test_source_gate_names_every_blocking_failure(spark, source):
     checks = [
         *source_gate.source_expectations({"order_detail": 6, "restaurant_detail": 3}),

@@ -44,6 +44,8 @@ BRANCHES: list[tuple[TableSpec, TableSpec, Callable, str, Callable]] = [
 ORDER_TABLES = [ORDER_DETAIL.name, "order_detail_new"]
 #: Days without an order after which a customer is inactive.
 INACTIVE_DAYS = 90
+#: Ids of inactive customers that are sent to every executor, so that no order is shuffled.
+BROADCAST_CUSTOMERS = 2_000_000
 
 
 def published_parts(spark: SparkSession, root: str) -> list[Row]:
@@ -78,11 +80,14 @@ def published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     return files.csv_report_read(spark, path, REPORTS[name][2])
 
 
-def _write(rows: DataFrame, root: str, name: str, version: str) -> list[Row]:
-    """Write a new version of every day in ``rows``; returns the versions."""
+def _write(rows: DataFrame, root: str, name: str, version: str, by_day: bool = False) -> list[Row]:
+    """Write a new version of every day in ``rows``; returns the versions.
+
+    Rows that are read ``by_day`` already, without a join, are written where they are read."""
     spark, base = rows.sparkSession, f"{root}/{name}"
+    rows = rows.withColumn("version", F.lit(version))
     with files.legacy_parquet_format(spark, name.startswith("restaurant")):
-        rows.withColumn("version", F.lit(version)).hint("rebalance", "dt").write.mode("append").partitionBy("dt", "version").parquet(base)
+        (rows if by_day else rows.hint("rebalance", "dt")).write.mode("append").partitionBy("dt", "version").parquet(base)
     paths = storage.matching(spark, f"{base}/dt=*/version={version}")
     written = [Row(name=name, dt=None, path=path, row_count=0) for path in paths]
     counts = dict(_read(spark, root, name, written).groupBy("dt").count().collect())
@@ -135,7 +140,7 @@ def first_load(spark: SparkSession, root: str, source_dir: str) -> None:
     for spec, source, typed, enriched, enrich in BRANCHES:
         rows = tables.read_source(spark, source_dir, source.name)
         written = _write(typed(rows).withColumn("origin", F.lit(None).cast(ORIGIN)), root, spec.name, version)
-        parts += written + _write(enrich(_read(spark, root, spec.name, written)), root, enriched, version)
+        parts += written + _write(enrich(_read(spark, root, spec.name, written)), root, enriched, version, True)
         wanted[spec.name] = wanted[enriched] = rows.count()
     _finish(spark, root, parts, wanted, version)
 
@@ -158,7 +163,7 @@ def apply_extracts(spark: SparkSession, root: str, order_extracts: DataFrame, re
         written, days, rows = _merge(spark, root, spec, typed(last, "origin").checkpoint(), parts, version)
         if not days:
             continue
-        written += _write(enrich(_read(spark, root, spec.name, written)), root, enriched, version)
+        written += _write(enrich(_read(spark, root, spec.name, written)), root, enriched, version, True)
         for name in (spec.name, enriched):
             wanted[name] += rows - sum(part["row_count"] for part in parts if part["name"] == name and part["dt"] in days)
             touched += [f"{name}/{day}" for day in days]
@@ -200,16 +205,20 @@ def erase_inactive_customers(spark: SparkSession, root: str, days: int = INACTIV
     last = orders.where("user_id is not null").groupBy("user_id").agg(F.max("order_created_timestamp").alias("last"))
     too_early = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL '{days}' DAY")
     inactive = last.where(F.col("last") < too_early).select("user_id", F.lit(True).alias("inactive")).checkpoint()
-    parts, failed = current, []
-    for name in ORDER_TABLES:
-        touched = _read(spark, root, name, current).join(inactive, "user_id", "left_semi").select("dt").distinct()
-        found = {row["dt"] for row in touched.collect()}
+    if few := inactive.count() <= BROADCAST_CUSTOMERS:
+        inactive = F.broadcast(inactive)
+    touched = orders.join(inactive, "user_id", "left_semi").select("dt").distinct()
+    found = {row["dt"] for row in touched.collect()}
+    parts, failed, rows = current, [], None
+    for name in ORDER_TABLES if found else []:
         old = [part for part in current if part["name"] == name and part["dt"] in found]
-        if not old:
-            continue
-        rows = _read(spark, root, name, old)
-        erased = rows.join(inactive, "user_id", "left").withColumn("user_id", F.when(F.col("inactive").isNull(), F.col("user_id")))
-        written = _write(erased.select(*rows.columns), root, name, version)
+        if rows is None:
+            rows = _read(spark, root, name, old)
+            erased = rows.join(inactive, "user_id", "left").withColumn("user_id", F.when(F.col("inactive").isNull(), F.col("user_id")))
+            written = _write(erased.select(*rows.columns), root, name, version, few)
+        else:
+            # The second table is made from the first, as in every refresh.
+            written = _write(warehouse.with_discount_no_null(_read(spark, root, ORDER_DETAIL.name, written)), root, name, version, True)
         left = _read(spark, root, name, written).join(inactive, "user_id", "left_semi")
         if {p["dt"]: p["row_count"] for p in written} != {p["dt"]: p["row_count"] for p in old} or not left.isEmpty():
             failed.append(name)
