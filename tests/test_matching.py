@@ -53,3 +53,18 @@ def test_silent_orders_come_out_while_the_streams_run(spark, scratch):
     silent, found = run()
     assert len(silent) == len(set(silent)) and {"late", "silent", "new"} <= set(silent) and "followed" not in silent
     assert found == {"followed": (2, at(1)), "silent": (0, None), "late": (1, at(2)), "new": (0, None), "early": (1, at(12)), "next": (1, at(40))}
+
+
+def test_state_grows_with_orders_not_events(spark, scratch):
+    order = [(START, "COMPLETED", 1, None, "busy", None, None, None)]
+    events = [(i, "busy", "PLACED", START + timedelta(minutes=i), START, None, None) for i in range(100)]
+    spark.createDataFrame(order, ORDER_SOURCE.schema).write.parquet(f"{scratch}/order_detail.parquet")
+    spark.createDataFrame(events, STATUS_EVENTS.schema).write.parquet(f"{scratch}/order_status_events.parquet")
+    streams = lambda: (matching.order_stream(spark, scratch), event_stream(spark, scratch))
+    silent = matching.start_silent_orders(*streams(), f"{scratch}/job")
+    known, table = matching.start_order_events(*streams(), f"{scratch}/job/known")
+    run_available(silent)
+    run_available(known)
+    assert max(sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in silent.recentProgress) == 1
+    assert not any(p["stateOperators"] for p in known.recentProgress)
+    assert matching.matched_orders(table.read(spark)).first()["events"] == 100

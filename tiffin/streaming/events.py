@@ -51,12 +51,12 @@ def distinct_events(stream: DataFrame) -> DataFrame:
 
 
 def start_keyed_table(
-    aggregated: DataFrame, keys: list[str], root: str, trigger: dict | None = None
+    aggregated: DataFrame, keys: list[str], root: str, trigger: dict | None = None, kind: type[KeyedTable] = KeyedTable
 ) -> tuple[StreamingQuery, KeyedTable]:
     """Start an update-mode aggregation that upserts its rows, batch by
     batch, into a keyed table under ``root``; restarting on the same
     ``root`` resumes from the checkpoint."""
-    table = KeyedTable(f"{root}/table", keys, aggregated.schema)
+    table = kind(f"{root}/table", keys, aggregated.schema)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))
     return start(writer, f"{root}/checkpoint", trigger), table
 

@@ -1,9 +1,9 @@
 """Matching orders with their status events as both arrive.
 
-Two streams run side by side.  One joins both sides within bounds of time and brings out
-orders that no event follows, as soon as the watermark says that none should come any
-more; its state is released with the watermark.  The other keeps everything known about
-each order in a keyed table, however late it comes, so an order reported too early
+Two streams run side by side.  One gathers the rows of an order that are close in time and
+brings out orders that no event follows, as soon as the watermark says that none should
+come any more; its state is released with the watermark.  The other keeps everything known
+about each order in a keyed table, however late it comes, so an order reported too early
 has its events there in the end.
 """
 
@@ -17,7 +17,7 @@ from tiffin.functions.columns import instant_to_ntz, ntz_to_instant
 from tiffin.session import run_folder
 from tiffin.sources import tables
 from tiffin.spec import ORDER_SOURCE
-from tiffin.streaming.common import KeyedTable, read_table_stream, run_available, start
+from tiffin.streaming.common import KeyedTable, UnitedTable, read_table_stream, rocksdb_state, run_available, start
 from tiffin.streaming.events import WATERMARK_DELAY, event_stream, start_keyed_table
 
 MATCH_WITHIN = "3 hours"
@@ -32,14 +32,18 @@ def order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
 def start_silent_orders(orders: DataFrame, events: DataFrame, root: str, within: str = MATCH_WITHIN, trigger: dict | None = None) -> StreamingQuery:
     """Start writing orders without events to ``root/silent``, each once, when the
     watermark of both streams has passed the time in which events count."""
-    placed = (
-        orders.select("id", ntz_to_instant("order_created_timestamp").alias("placed")).where("placed is not null")
-        .withWatermark("placed", WATERMARK_DELAY).dropDuplicates(["id", "placed"])
-    )
-    happened = events.select("order_id", ntz_to_instant("event_time").alias("happened")).withWatermark("happened", WATERMARK_DELAY)
-    follows = F.expr(f"id = order_id AND happened >= placed AND happened <= placed + INTERVAL {within}")
-    silent = placed.join(happened, follows, "left_outer").where("order_id is null").select("id", instant_to_ntz("placed").alias("order_created_timestamp"))
-    return start(silent.writeStream.format("parquet").option("path", f"{root}/silent").outputMode("append"), f"{root}/silent_checkpoint", trigger)
+    no_time = F.lit(None).cast("timestamp")
+    placed = orders.select("id", ntz_to_instant("order_created_timestamp").alias("at")).where("at is not null").withWatermark("at", WATERMARK_DELAY)
+    happened = events.select(F.col("order_id").alias("id"), ntz_to_instant("event_time").alias("at")).withWatermark("at", WATERMARK_DELAY)
+    rows = placed.select("id", "at", F.col("at").alias("placed"), no_time.alias("happened")).union(happened.select("id", "at", no_time, "at"))
+    # An event that counts is in its order's session, also at the very end of the time.
+    session = F.session_window("at", f"{within} 1 microsecond")
+    near = rows.groupBy("id", session).agg(F.collect_set("placed").alias("placed"), F.collect_set("happened").alias("happened"))
+    follows = lambda order: F.exists("happened", lambda event: (event >= order) & (event <= order + F.expr(f"INTERVAL {within}")))
+    silent = near.select("id", F.explode(F.filter("placed", lambda order: ~follows(order))).alias("placed"))
+    silent = silent.select("id", instant_to_ntz("placed").alias("order_created_timestamp"))
+    with rocksdb_state(orders.sparkSession):
+        return start(silent.writeStream.format("parquet").option("path", f"{root}/silent").outputMode("append"), f"{root}/silent_checkpoint", trigger)
 
 
 def silent_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -50,13 +54,13 @@ def silent_orders(spark: SparkSession, root: str) -> DataFrame:
 def start_order_events(orders: DataFrame, events: DataFrame, root: str, trigger: dict | None = None) -> tuple[StreamingQuery, KeyedTable]:
     """Start keeping the distinct times and events of every order id in a keyed table.
 
-    An order has few events, so a row stays small.  Nothing is ever dropped as late."""
-    no_order, no_event = F.lit(None).cast("struct<at: timestamp_ntz>"), F.lit(None).cast("struct<event_id: bigint, at: timestamp_ntz>")
-    sides = orders.select("id", F.struct(F.col("order_created_timestamp").alias("at")).alias("order"), no_event.alias("event")).union(
-        events.select("order_id", no_order, F.struct("event_id", F.col("event_time").alias("at")))
+    An order has few events, so a row stays small.  Nothing is ever dropped as late.  The
+    table unites what its micro-batches bring, so the stream needs no state."""
+    no_order, no_event = F.array().cast("array<struct<at: timestamp_ntz>>"), F.array().cast("array<struct<event_id: bigint, at: timestamp_ntz>>")
+    sides = orders.select("id", F.array(F.struct(F.col("order_created_timestamp").alias("at"))).alias("orders"), no_event.alias("events")).union(
+        events.select("order_id", no_order, F.array(F.struct("event_id", F.col("event_time").alias("at"))))
     )
-    known = sides.groupBy("id").agg(F.collect_set("order").alias("orders"), F.collect_set("event").alias("events"))
-    return start_keyed_table(known, ["id"], root, trigger)
+    return start_keyed_table(sides, ["id"], root, trigger, UnitedTable)
 
 
 def matched_orders(known: DataFrame, within: str = MATCH_WITHIN) -> DataFrame:
