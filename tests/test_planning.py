@@ -6,9 +6,12 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import time
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +85,20 @@ def test_nearest_on_the_whole_globe(spark):
         assert all(abs(d - w) < 1e-6 for (_, d), (w, _) in zip(got[a[0]], wanted))
 
 
+def test_nearest_in_a_crowded_town(spark):
+    # All pairs of 40,000 places would take minutes.
+    r = np.random.default_rng(4)
+    at = np.column_stack([13.7 + r.uniform(0, 0.01, 40_000), 100.5 + r.uniform(0, 0.01, 40_000)])
+    rows = pd.DataFrame({"id": [f"p{i:05}" for i in range(len(at))], "group": "a", "latitude": at[:, 0], "longitude": at[:, 1]})
+    began = time.monotonic()
+    got = nearest_of_group(spark.createDataFrame(rows), 3).toPandas()
+    assert time.monotonic() - began < 60 and len(got) == 3 * len(at)
+    found = got.sort_values(["id", "rank"]).groupby("id")["other_id"].agg(list)
+    for i in range(0, len(at), 400):
+        flat = np.hypot(at[:, 0] - at[i, 0], (at[:, 1] - at[i, 1]) * math.cos(math.radians(at[i, 0])))
+        assert set(found[f"p{i:05}"]) == {f"p{j:05}" for j in np.argsort(flat)[1:4]}
+
+
 def test_active_customers_from_stored_summaries(spark, scratch):
     r = random.Random(3)
     orders = [(f"U{int(r.paretovariate(0.7)) % 40000}", datetime(2021, 1, 1) + timedelta(days=r.randrange(40), hours=3)) for _ in range(60_000)] + [(None, datetime(2021, 1, 1)), ("U1", None)]
