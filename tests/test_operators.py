@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tiffin.operators import graph
 from tiffin.operators.dedup import dedup_by_key
 from tiffin.operators.metrics import mean_absolute_error, roc_auc
 from tiffin.operators.ordered import with_previous
@@ -209,6 +210,17 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert np.abs(pr.reindex(nodes).values - new).max() < 1e-9
 
 
+def test_pagerank_beyond_what_is_broadcast(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("a", "c", 3.0), ("b", "b", 1.0), ("b", "a", 1.0), ("d", "a", 2.0)], "src string, dst string, w double")
+    monkeypatch.setattr(graph, "BROADCAST_NODES", 0)
+    got = {r["node"]: r["rank"] for r in graph.pagerank(edges, "src", "dst", "w").collect()}
+    ranks = dict.fromkeys("abcd", 0.25)
+    for _ in range(300):
+        base = 0.15 / 4 + 0.85 * ranks["c"] / 4
+        ranks = {"a": base + 0.85 * (ranks["b"] / 2 + ranks["d"]), "b": base + 0.85 * (ranks["a"] / 4 + ranks["b"] / 2), "c": base + 0.85 * ranks["a"] * 3 / 4, "d": base}
+    assert got == pytest.approx(ranks, abs=1e-9)
+
+
 def test_learned_models_quality(spark, sf001):
     scores = models.cancellation_scores(spark, sf001)
     assert roc_auc(scores, "cancel_probability", "label") >= 0.60
