@@ -54,3 +54,13 @@ def test_late_events_join_sessions_across_restarts(spark, scratch, monkeypatch):
     assert any(name.startswith("upto=") for name in common.storage.committed_children(spark, f"{scratch}/job/table/base", "upto="))
     open_sessions = spark.read.format("statestore").option("stateVarName", "open").load(f"{scratch}/job/checkpoint")
     assert open_sessions.select("key.driver_id").distinct().count() == 2
+
+
+def test_one_state_value_per_driver(spark, scratch):
+    rows = [(i, "order", "PLACED", START + timedelta(hours=i), START, "busy", None) for i in range(30)]
+    spark.createDataFrame(rows, STATUS_EVENTS.schema).write.parquet(f"{scratch}/events")
+    query, table = sessions.start_driver_sessions(read_table_stream(spark, f"{scratch}/events", STATUS_EVENTS), f"{scratch}/job")
+    run_available(query)
+    assert sessions.current_sessions(spark, table).count() == 30
+    state = spark.read.format("statestore").option("stateVarName", "open").option("batchId", 0).load(f"{scratch}/job/checkpoint")
+    assert state.count() == 1

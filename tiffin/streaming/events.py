@@ -74,12 +74,13 @@ def _final(spark: SparkSession, table: KeyedTable, empty_schema: str) -> DataFra
 
 # -------------------------------------------------------------- dedup sink
 def start_distinct_events(spark: SparkSession, source_dir: str, root: str, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start streaming distinct events into the Parquet table ``root/events``.
+                          max_files_per_trigger: int | None = None, wanted: str = "true") -> StreamingQuery:
+    """Start streaming distinct events into the Parquet table ``root/events``;
+    only the ``wanted`` ones take up state.
     The file sink commits each micro-batch once, so a restart never writes
     an event twice."""
     writer = (
-        distinct_events(event_stream(spark, source_dir, max_files_per_trigger))
+        distinct_events(event_stream(spark, source_dir, max_files_per_trigger).where(wanted))
         .writeStream.format("parquet")
         .option("path", f"{root}/events")
         .outputMode("append")
@@ -87,20 +88,20 @@ def start_distinct_events(spark: SparkSession, source_dir: str, root: str, trigg
     return start(writer, f"{root}/checkpoint", trigger)
 
 
-def land_distinct_events(spark: SparkSession, source_dir: str, root: str) -> str:
-    """Land every available distinct event and return the table's path."""
-    run_available(start_distinct_events(spark, source_dir, root))
+def land_distinct_events(spark: SparkSession, source_dir: str, root: str, wanted: str = "true") -> str:
+    """Land every available distinct event that is wanted and return the table's path."""
+    run_available(start_distinct_events(spark, source_dir, root, wanted=wanted))
     return f"{root}/events"
 
 
-def distinct_event_table_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def distinct_event_table_stream(spark: SparkSession, source_dir: str, root: str, wanted: str = "true") -> DataFrame:
     """Distinct events as a stream read from the de-duplicated event table.
 
     One de-duplication stream lands each event once into ``root/distinct``;
     downstream streams read that table (only its committed files), so they
     keep no de-duplication state of their own -- one copy of the event-id
     state serves every downstream job."""
-    landed = land_distinct_events(spark, source_dir, f"{root}/distinct")
+    landed = land_distinct_events(spark, source_dir, f"{root}/distinct", wanted)
     return read_table_stream(spark, landed, STATUS_EVENTS)
 
 

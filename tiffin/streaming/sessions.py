@@ -26,6 +26,8 @@ LATEST_ARRIVAL = "48 hours"
 #: First and last event of a session in microseconds, and its number of events.
 SPAN = ["first", "last", "events"]
 SPAN_SCHEMA = "first long, last long, events long"
+#: The same of all open sessions of a driver.
+OPEN_SCHEMA = "first array<long>, last array<long>, events array<long>"
 SESSION_SCHEMA = "driver_id string, session_start timestamp_ntz, session_end timestamp_ntz, events long"
 
 Span = tuple[int, int, int]
@@ -56,18 +58,22 @@ class DriverSessions(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.open = handle.getListState("open", SPAN_SCHEMA)
+        # One value for all sessions of a driver is stored much faster than a list of them.
+        self.open = handle.getValueState("open", OPEN_SCHEMA)
+
+    def _open_sessions(self) -> list[Span]:
+        return list(zip(*(self.open.get() or ())))
 
     def _keep(self, sessions: list[Span], watermark_millis: int) -> None:
         still_open = [s for s in sessions if s[1] + GAP_MICROS > watermark_millis * 1000]
         if still_open:
-            self.open.put(still_open)
+            self.open.update(tuple(list(values) for values in zip(*still_open)))
             self.handle.registerTimer((still_open[0][1] + GAP_MICROS) // 1000 + 1)
         else:
             self.open.clear()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before = [tuple(span) for span in self.open.get()]
+        before = self._open_sessions()
         sessions = before
         for batch in rows:
             sessions = join_spans(sessions + list(batch[SPAN].itertuples(index=False, name=None)))
@@ -77,8 +83,8 @@ class DriverSessions(StatefulProcessor):
         yield pd.DataFrame([(key[0], *s) for s in changed], columns=["driver_id", *SPAN])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self._keep([tuple(span) for span in self.open.get()], timerValues.getCurrentWatermarkInMs())
-        yield pd.DataFrame(columns=["driver_id", *SPAN])
+        self._keep(self._open_sessions(), timerValues.getCurrentWatermarkInMs())
+        return iter([])
 
     def close(self) -> None:
         pass
@@ -111,7 +117,7 @@ def current_sessions(spark: SparkSession, table: KeyedTable) -> DataFrame:
 def driver_session_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the stream over all status events; returns every driver's sessions."""
     root = run_folder(spark, "driver_session_stream")
-    query, table = start_driver_sessions(distinct_event_table_stream(spark, source_dir, root), root)
+    query, table = start_driver_sessions(distinct_event_table_stream(spark, source_dir, root, "driver_id is not null"), root)
     run_available(query)
     return current_sessions(spark, table)
 
