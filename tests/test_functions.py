@@ -151,7 +151,7 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
 
     main(["--list"])
     listed = capsys.readouterr().out.splitlines()
-    assert len(listed) == 68 and any(line.startswith("discount_by_category_report") for line in listed)
+    assert len(listed) == 80 and any(line.startswith("discount_by_category_report") for line in listed)
     out = f"{scratch}/status_by_day"
     main(["status_by_day", sf0001, "--out", out])
     assert spark.read.parquet(out).columns == ["dt", "status", "order_rows"]

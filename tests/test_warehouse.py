@@ -157,7 +157,7 @@ def test_validation_with_no_failures(spark, scratch):
 def test_every_job_runs_on_empty_tables(spark, sf0001, scratch):
     from tiffin.jobs import JOBS
 
-    for t in ("order_detail", "restaurant_detail", "order_status_events", "extract_lines"):
+    for t in ("order_detail", "restaurant_detail", "order_status_events", "extract_lines", "order_extracts", "restaurant_extracts"):
         spark.read.parquet(f"{sf0001}/{t}.parquet").limit(0).write.parquet(f"{scratch}/{t}.parquet")
     failures = {}
     for name, job in JOBS.items():

@@ -108,7 +108,7 @@ def category_order_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     daily = matched.select("category", F.to_date("order_created_timestamp").alias("day"), "id").distinct()
     daily = daily.groupBy("category", "day").agg(F.count("id").alias("orders")).cache()
     first, last = daily.agg(F.min("day"), F.max("day")).first()
-    return pattern_breaks(daily, first, last) if first else pattern_breaks(daily, datetime.min.date(), datetime.min.date())
+    return pattern_breaks(daily, first, last) if first else pattern_breaks(daily, TRAIN_UNTIL.date(), TRAIN_UNTIL.date())
 
 
 CATEGORY_ORDER_BREAKS_SQL = f"""
