@@ -124,6 +124,26 @@ def test_lines_of_one_bucket_are_not_joined_in_pairs(spark, monkeypatch):
     assert whole and groups() == whole
 
 
+def test_documents_that_lose_no_line_are_not_shuffled(spark, monkeypatch):
+    rows = [(i, f"{words(i + 500, 30)}\n{words(7 if i % 10 == 0 else i + 900, 30)}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    expected = {i: text.split("\n")[0] if i and i % 10 == 0 else text for i, text in rows}
+    monkeypatch.setattr(line_dedup, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(line_dedup, "BROADCAST_NUMBERS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = line_dedup.drop_repeated_lines(docs).collect()
+        # Rows that stay where they are keep their order.
+        assert [r["doc_id"] for r in got if r["doc_id"] % 10] == [i for i in range(60) if i % 10]
+        assert {r["doc_id"]: r["text"] for r in got} == expected and len(got) == 60
+        # So few bits that most documents share theirs with one that loses a line.
+        monkeypatch.setattr(line_dedup, "MAP_BITS", 8)
+        assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_benchmark_hits(spark, odd_docs):
     item, short = words(2, 14), "zzz yyy"
     bench = spark.createDataFrame([(1, item), (2, short), (3, None), (None, "qq"), (4, "")], "item_id long, text string")
