@@ -124,6 +124,17 @@ def test_lines_of_one_bucket_are_not_joined_in_pairs(spark, monkeypatch):
     assert whole and groups() == whole
 
 
+def test_repeated_lines_take_dataframe_operations_only(spark, monkeypatch):
+    # Made-up lines of one template, so that all comparisons are made.
+    lines = [f"{words(31, 14)} {words(i + 100, 8)}" for i in range(40)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(line[:-3] + "xyz" for line in lines))], "doc_id long, text string").checkpoint()
+    plans, kind = [], type(docs)
+    plan, checkpoint = lambda df: df._jdf.queryExecution().executedPlan().toString(), kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, **how: plans.append(plan(df)) or checkpoint(df, **how))
+    plans.append(plan(line_dedup.drop_repeated_lines(docs)))
+    assert len(plans) > 5 and not [p for p in plans if "Python" in p or "InPandas" in p or "InArrow" in p]
+
+
 def test_documents_that_lose_no_line_are_not_shuffled(spark, monkeypatch):
     rows = [(i, f"{words(i + 500, 30)}\n{words(7 if i % 10 == 0 else i + 900, 30)}") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
